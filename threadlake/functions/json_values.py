@@ -44,7 +44,10 @@ def json_type(value: Column) -> Column:
             .when(s == "STRING", "string")
             .when(s == "BOOLEAN", "boolean")
             .when(s.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), "integer")
-            .when(s.rlike(r"^DECIMAL\(\d+,0\)$"), "integer")
+            # Parsing strips trailing fraction zeros, so "5.0" arrives as a
+            # DECIMAL(p,0).  Integer literals that fit a long are always BIGINT, so
+            # a scale-0 decimal is a float literal unless it is too long for a long.
+            .when(s.rlike(r"^DECIMAL\((19|[2-9][0-9]),0\)$"), "integer")
             .when(s.startswith("OBJECT"), "object")
             .when(s.startswith("ARRAY"), "array")
             .otherwise("float"))
