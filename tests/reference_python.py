@@ -161,3 +161,53 @@ def load_rows(path, kind):
             seen.add(row["id"])
         out.append((int(line_no), *[row[n] for n in order]))
     return out
+
+
+def py_json_type(v):
+    if v is None:
+        return "null"
+    if isinstance(v, bool):
+        return "boolean"
+    if isinstance(v, int):
+        return "integer"
+    if isinstance(v, float):
+        return "float"
+    if isinstance(v, str):
+        return "string"
+    if isinstance(v, dict):
+        return "object"
+    return "array"
+
+
+def key_profiles(root):
+    """(key_profile rows, key_type_profile rows) over both dumps."""
+    import collections
+    import os
+    prof, types = collections.Counter(), collections.Counter()
+    nulls = collections.Counter()
+    for dump in ("comment_dump", "post_dump"):
+        for line in read_dump(os.path.join(root, f"{dump}.parquet"))["line"]:
+            status, obj = parse(line)
+            if status != "good":
+                continue
+            for k, v in obj.items():
+                prof[(dump, k)] += 1
+                nulls[(dump, k)] += v is None
+                types[(dump, k, py_json_type(v))] += 1
+    return ([(d, k, n, nulls[(d, k)]) for (d, k), n in prof.items()],
+            [(d, k, t, n) for (d, k, t), n in types.items()])
+
+
+def late_lines(path, lag=86400):
+    out, mark = [], None
+    for line_no, line in zip(*[read_dump(path)[c] for c in ("line_no", "line")]):
+        status, obj = parse(line)
+        if status != "good":
+            continue
+        created = as_long(obj.get("created_utc", ABSENT))
+        if created is None:
+            continue
+        if mark is not None and created < mark - lag:
+            out.append((int(line_no), as_string(obj.get("id", ABSENT)), created, mark - created))
+        mark = created if mark is None else max(mark, created)
+    return out
