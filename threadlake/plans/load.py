@@ -21,19 +21,12 @@ from threadlake.schemas import (COMMENT_FIELDS, COMMENT_TABLE_ORDER, POST_FIELDS
                                 POST_TABLE_ORDER, table_schema)
 from threadlake.session import new_output_dir
 from threadlake.sources import tables
-from threadlake.sources.sinks import write_jsonl
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+from threadlake.sources.sinks import path_exists, write_jsonl
 
 
 def create_table(spark: SparkSession, path: str, schema) -> DataFrame:
     """Create an empty keyed table with ``schema`` at ``path`` unless one exists."""
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
     return spark.read.schema(schema).parquet(path)
 
