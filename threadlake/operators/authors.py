@@ -275,3 +275,9 @@ UNION ALL
 SELECT 'post' AS kind, seq, id, CAST(NULL AS VARCHAR) AS link_id, created_utc, score
 FROM post_rows WHERE author = 'NA'
 """
+
+
+DEDUP_COMMENTS_FIRST_WINS_SQL = """
+SELECT * FROM comment_rows
+QUALIFY id IS NULL OR row_number() OVER (PARTITION BY id ORDER BY seq) = 1
+"""

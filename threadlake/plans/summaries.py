@@ -119,3 +119,8 @@ def lookup_author(spark: SparkSession, root: str, author: str = "NA") -> DataFra
     return authors.lookup_author(tables.comments(spark, root, cols),
                                  tables.posts(spark, root, [c for c in cols if c != "link_id"]),
                                  author)
+
+
+def dedup_comments_first_wins(spark: SparkSession, root: str) -> DataFrame:
+    """The cleaned comments without repeated ids: first row per id, every null-id row."""
+    return authors.loaded_comments(tables.comments(spark, root))
