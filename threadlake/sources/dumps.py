@@ -22,18 +22,40 @@ def trimmed(line: Column) -> Column:
     return F.regexp_replace(line, r"(?U)^\s+|\s+$", "")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer splits than the cluster has cores.
+
+    Parsing is CPU-bound.  A large dump already comes in many splits and is left
+    alone (no shuffle); a small file, or one written as a single row group, would
+    otherwise be parsed by one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def classify_lines(dump: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add ``record`` (VARIANT, null unless good) and ``status`` (good, blank, bad)."""
+    """Add ``record`` (VARIANT, null unless good) and ``status`` (good, blank, bad).
+
+    The parse runs once per line.  ``record`` and ``status`` come out of a
+    one-row generator (``inline``), which the optimizer cannot push later filters
+    through; without it, a filter such as ``id IS NOT NULL`` on a typed field
+    would be rewritten into the scan side and parse every line again.
+    """
     configure(dump.sparkSession)
-    text = trimmed(F.col(line_col))
-    parsed = F.try_parse_json(text)
-    is_object = text.startswith("{") & text.endswith("}") & parsed.isNotNull()
-    # The parse happens once: the record column is reused by the status column.
-    return (dump
-            .withColumn("record", F.when(is_object, parsed))
-            .withColumn("status", F.when(F.col("record").isNotNull(), F.lit(GOOD))
-                        .when(text == "", F.lit(BLANK))
-                        .otherwise(F.lit(BAD))))
+    if not dump.isStreaming:
+        dump = spread(dump)
+    cols = dump.columns
+    text = dump.select(*cols, trimmed(F.col(line_col)).alias("_text"))
+    parsed = text.select(*cols, "_text", F.try_parse_json("_text").alias("_parsed"))
+    t, v = F.col("_text"), F.col("_parsed")
+    is_object = t.startswith("{") & t.endswith("}") & v.isNotNull()
+    outcome = F.struct(
+        F.when(is_object, v).alias("record"),
+        F.when(is_object, F.lit(GOOD)).when(t == "", F.lit(BLANK)).otherwise(F.lit(BAD))
+        .alias("status"))
+    return parsed.select(*cols, F.inline(F.array(outcome)))
 
 
 def good_records(dump: DataFrame, keep=("line_no",)) -> DataFrame:
