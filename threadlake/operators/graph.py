@@ -134,7 +134,7 @@ def author_components(edges: DataFrame) -> DataFrame:
     return labels.select(F.col("node").alias("author"), F.col("label").alias("component"))
 
 
-def author_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11,
+def author_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
                 max_iter: int = 1000) -> DataFrame:
     """author, rank: PageRank of the weighted reply graph with dangling mass spread evenly.
 
@@ -177,7 +177,7 @@ def author_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11,
                .agg(F.max("dangling").alias("dangling"), F.max("old").alias("_old"),
                     (F.lit(base) + F.lit(damping) * F.sum("c")).alias("rank"))
                .where(F.col("_old").isNotNull()))
-        new = new.checkpoint(eager=True) if step % 10 == 9 else new.cache()
+        new = new.checkpoint(eager=True) if step % 20 == 19 else new.cache()
         stats = new.agg(F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("d"),
                         F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("delta")).first()
         if cached is not None:

@@ -1,7 +1,8 @@
 """Text jobs: near-duplicate titles (MinHash LSH) and repeated comment text.
 
 Near-duplicate search never compares all pairs.  Each title's set of word
-3-shingles gets 100 MinHash values, grouped into 20 bands of 5; two titles become
+3-shingles gets 100 MinHash values (vectorised with numpy in a pandas UDF),
+grouped into 20 bands of 5; two titles become
 candidates only when a whole band matches, which for Jaccard similarity J happens
 with probability 1 - (1 - J^5)^20 (0.99999998 at J = 0.9, about 5% at J = 0.3).
 Candidates are then scored exactly and kept from 0.7 up.
@@ -9,6 +10,8 @@ Candidates are then scored exactly and kept from 0.7 up.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,18 +37,48 @@ def title_shingles(posts: DataFrame) -> DataFrame:
                 .alias("shingles")))
 
 
-def _signature(shingles):
-    return F.transform(F.sequence(F.lit(0), F.lit(BANDS * ROWS - 1)),
-                       lambda i: F.array_min(F.transform(shingles, lambda s: F.xxhash64(s, i))))
-
-
-def near_duplicate_titles(posts: DataFrame, keep: float = 0.7) -> DataFrame:
-    """id_a, id_b, jaccard for title pairs found by LSH with exact Jaccard >= ``keep``."""
-    sets = title_shingles(posts)
-    bands = (sets.select("id", _signature(F.col("shingles")).alias("sig"))
-             .select("id", F.posexplode(F.transform(
-                 F.sequence(F.lit(0), F.lit(BANDS - 1)),
-                 lambda b: F.xxhash64(F.slice(F.col("sig"), b * ROWS + 1, ROWS)))).alias("band", "bucket")))
+def _hash_params(count: int, seed: int = 20240601):
+    rng = np.random.default_rng(seed)
+    a = rng.integers(1, 2**63 - 1, size=count, dtype=np.int64).astype(np.uint64) | np.uint64(1)
+    b = rng.integers(0, 2**63 - 1, size=count, dtype=np.int64).astype(np.uint64)
+    return a, b
+
+
+_A, _B = _hash_params(BANDS * ROWS)
+_BAND_MIX = np.uint64(0x9E3779B97F4A7C15)
+
+
+def band_keys(hashes: pd.Series) -> pd.Series:
+    """For each row's array of shingle hashes, the 20 LSH band keys.
+
+    MinHash with multiply-add hashing modulo 2**64 (top 32 bits kept): for every
+    hash function the minimum over the row's shingles, computed for a whole Arrow
+    batch at once with numpy; each band of 5 minima is folded into one key.
+    """
+    lengths = hashes.map(len).to_numpy()
+    if len(lengths) == 0:
+        return pd.Series([], dtype=object)
+    flat = np.concatenate([np.asarray(h, dtype=np.int64) for h in hashes]).astype(np.uint64)
+    with np.errstate(over="ignore"):
+        mixed = ((flat[:, None] * _A[None, :] + _B[None, :]) >> np.uint64(32))
+        starts = np.concatenate([[0], np.cumsum(lengths)[:-1]])
+        mins = np.minimum.reduceat(mixed, starts, axis=0).reshape(len(lengths), BANDS, ROWS)
+        keys = np.zeros((len(lengths), BANDS), dtype=np.uint64)
+        for r in range(ROWS):
+            keys = keys * _BAND_MIX + mins[:, :, r]
+    return pd.Series(list(keys.astype(np.int64)))
+
+
+def near_duplicate_titles(sets: DataFrame, keep: float = 0.7) -> DataFrame:
+    """id_a, id_b, jaccard for title pairs found by LSH with exact Jaccard >= ``keep``.
+
+    ``sets`` is the output of :func:`title_shingles`; it is read three times, so
+    pass a materialised table.
+    """
+    keys_udf = F.pandas_udf(band_keys, "array<bigint>")
+    hashes = F.transform("shingles", lambda x: F.xxhash64(x))
+    bands = (sets.select("id", keys_udf(hashes).alias("keys"))
+             .select("id", F.posexplode("keys").alias("band", "bucket")))
     a, b = bands.alias("a"), bands.alias("b")
     pairs = (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.bucket") == F.col("b.bucket"))
                     & (F.col("a.id") < F.col("b.id")))

@@ -29,9 +29,12 @@ def approx_heavy_authors(spark: SparkSession, root: str, out: str | None = None)
     return sketches.approx_heavy_authors(summaries)
 
 
-def near_duplicate_titles(spark: SparkSession, root: str) -> DataFrame:
+def near_duplicate_titles(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Pairs of posts with near-duplicate titles, found by MinHash LSH."""
-    return text.near_duplicate_titles(tables.posts(spark, root, ["seq", "id", "title"]))
+    out = out or new_output_dir(spark, "near_duplicate_titles")
+    sets = materialize(text.title_shingles(tables.posts(spark, root, ["seq", "id", "title"])),
+                       f"{out}/shingles")
+    return text.near_duplicate_titles(sets)
 
 
 def duplicate_body_spam(spark: SparkSession, root: str) -> DataFrame:
