@@ -100,7 +100,7 @@ def activity_summary_by_community(spark: SparkSession, root: str,
                     F.col("posts").alias("#posts"))
      .repartition("subreddit")
      .sortWithinPartitions(F.col("#comments_on_unique_posts").desc(), "Author")
-     .write.mode("overwrite").partitionBy("subreddit")
+     .write.mode("errorifexists").partitionBy("subreddit")
      .options(**TSV_OPTIONS).csv(f"{out}/by_community"))
     return summary
 
@@ -199,7 +199,9 @@ def validate_cleaned_rows(spark: SparkSession, root: str, out: str | None = None
 def write_partitioned_archive(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Cleaned comments as Parquet partitioned by community and UTC month; rows per partition.
 
-    Rows are range-partitioned on (subreddit, month, created_utc) before the write:
+    The archive folder ``<out>/archive`` is replaced when the job is rerun with
+    the same ``out`` (overwrite, never append).  Rows are range-partitioned on
+    (subreddit, month, created_utc) before the write:
     each task covers a contiguous slice, so a partition gets few files, and a hot
     community-month is split across several tasks instead of one.
     """

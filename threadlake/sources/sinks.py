@@ -5,6 +5,9 @@ and quotes are doubled; outer spaces are kept; null and empty text are both
 written as nothing (so both read back as null).  JSON lines keep explicit nulls
 and write non-ASCII text unescaped.  Every writer produces a folder of part
 files, one per task, so exports scale with the cluster.
+
+Writers refuse to replace an existing path: every job writes into its own new
+output folder, and nothing that a previous run or another job left is removed.
 """
 
 from __future__ import annotations
@@ -25,8 +28,8 @@ TSV_READ_OPTIONS = {
 
 
 def write_tsv(df: DataFrame, path: str) -> str:
-    """Overwrite ``path`` with ``df`` as tab-separated text with a header."""
-    df.write.mode("overwrite").options(**TSV_OPTIONS).csv(path)
+    """Write ``df`` to the new folder ``path`` as tab-separated text with a header."""
+    df.write.mode("errorifexists").options(**TSV_OPTIONS).csv(path)
     return path
 
 
@@ -36,8 +39,8 @@ def read_tsv(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 def write_jsonl(df: DataFrame, path: str) -> str:
-    """Overwrite ``path`` with ``df`` as JSON lines, keeping null fields."""
-    df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    """Write ``df`` to the new folder ``path`` as JSON lines, keeping null fields."""
+    df.write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
     return path
 
 
@@ -45,7 +48,7 @@ def read_jsonl(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> str:
+def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     df.write.mode(mode).parquet(path)
     return path
 
