@@ -358,3 +358,26 @@ SELECT coalesce(c.subreddit, p.subreddit) AS subreddit, coalesce(c.author, p.aut
        coalesce(p.n, 0) AS posts
 FROM c FULL OUTER JOIN p ON c.subreddit = p.subreddit AND c.author = p.author
 """
+
+
+def comment_edit_latency(comments: DataFrame) -> DataFrame:
+    """subreddit, edits, mean_seconds, max_seconds from creation to the recorded edit time.
+
+    Only comments whose ``edited`` value is an edit time (greater than 1; 0 means
+    not edited and 1 edited at an unknown time) and that have a creation time.
+    """
+    timed = comments.where(F.col("subreddit").isNotNull() & F.col("created_utc").isNotNull()
+                           & (F.col("edited") > 1))
+    latency = F.col("edited") - F.col("created_utc")
+    return (timed.groupBy("subreddit")
+            .agg(F.count(F.lit(1)).alias("edits"), F.avg(latency).alias("mean_seconds"),
+                 F.max(latency).alias("max_seconds")))
+
+
+COMMENT_EDIT_LATENCY_SQL = """
+SELECT subreddit, count(*) AS edits, avg(edited - created_utc) AS mean_seconds,
+       max(edited - created_utc) AS max_seconds
+FROM comment_rows
+WHERE subreddit IS NOT NULL AND created_utc IS NOT NULL AND edited > 1
+GROUP BY subreddit
+"""

@@ -176,3 +176,32 @@ WHERE controversiality IN (0, 1) AND link_id IS NOT NULL AND link_id <> ''
 GROUP BY link_id HAVING count(*) >= 20
 """
 
+
+
+def thread_lifetime(comments: DataFrame, posts: DataFrame) -> DataFrame:
+    """link_id, comments, first_comment, last_comment, span_hours, post_created per thread.
+
+    Comments are aggregated per thread first; the thread's post (first row per
+    id) is then joined on its unique link key.
+    """
+    spans = (_threads(comments).groupBy("link_id")
+             .agg(F.count(F.lit(1)).alias("comments"),
+                  F.min("created_utc").alias("first_comment"),
+                  F.max("created_utc").alias("last_comment")))
+    first = first_wins_nonnull(posts.select("seq", "id", "created_utc"), "id", "seq")
+    created = first.select(t3("id").alias("link_id"), F.col("created_utc").alias("post_created"))
+    return (spans.join(created, "link_id", "left")
+            .select("link_id", "comments", "first_comment", "last_comment",
+                    ((F.col("last_comment") - F.col("first_comment")) / F.lit(3600.0))
+                    .alias("span_hours"), "post_created"))
+
+
+THREAD_LIFETIME_SQL = f"""
+WITH {FIRST_POSTS_SQL},
+t AS (SELECT link_id, count(*) AS comments, min(created_utc) AS first_comment,
+             max(created_utc) AS last_comment
+      FROM comment_rows WHERE link_id IS NOT NULL AND link_id <> '' GROUP BY link_id)
+SELECT t.link_id, t.comments, t.first_comment, t.last_comment,
+       (t.last_comment - t.first_comment) / 3600.0 AS span_hours, fp.created_utc AS post_created
+FROM t LEFT JOIN fp ON t.link_id = 't3_' || fp.id
+"""

@@ -225,3 +225,15 @@ SELECT subreddit,
        count(*) AS rows
 FROM comment_rows GROUP BY 1, 2
 """
+
+
+def thread_lifetime(spark: SparkSession, root: str) -> DataFrame:
+    """First and last comment time, span and post creation time per thread."""
+    return threads.thread_lifetime(tables.comments(spark, root, ["link_id", "created_utc"]),
+                                   tables.posts(spark, root, ["seq", "id", "created_utc"]))
+
+
+def comment_edit_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Per community, how long after posting comments were edited."""
+    return activity.comment_edit_latency(
+        tables.comments(spark, root, ["subreddit", "created_utc", "edited"]))
