@@ -1,5 +1,8 @@
 """Column expressions shared by the operators (all JVM-side, no Python UDFs)."""
 
 from threadlake.functions.common import (
-    is_active_author, utc_date, utc_month, utc_hour, iso_weekday, month_index, t3, t1_target,
+    is_active_author, iso_weekday, month_index, t1_target, t3, utc_date, utc_hour, utc_month,
 )
+
+__all__ = ["is_active_author", "iso_weekday", "month_index", "t1_target", "t3", "utc_date",
+           "utc_hour", "utc_month"]

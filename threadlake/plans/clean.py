@@ -16,7 +16,7 @@ from threadlake.operators import records as R
 from threadlake.schemas import COMMENT_FIELDS, POST_FIELDS, cleaned_schema
 from threadlake.session import new_output_dir
 from threadlake.sources import tables
-from threadlake.sources.dumps import BAD, BLANK, GOOD, classify_lines
+from threadlake.sources.dumps import BAD, GOOD, classify_lines
 from threadlake.sources.sinks import materialize, read_tsv, write_jsonl, write_parquet, write_tsv
 
 
@@ -105,5 +105,5 @@ def posts_to_tsv(spark: SparkSession, root: str, out: str | None = None) -> Data
     return _tsv_job(spark, root, out, "post_dump", POST_FIELDS, "posts_to_tsv")
 
 
-__all__ = ["clean_comments", "clean_posts", "comments_to_tsv", "posts_to_tsv", "stage_dump",
-           "BLANK", "MissingFieldError"]
+__all__ = ["MissingFieldError", "clean_comments", "clean_posts", "comments_to_tsv", "good",
+           "posts_to_tsv", "stage_dump", "write_side_outputs"]
