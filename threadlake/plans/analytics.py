@@ -6,7 +6,7 @@ DataFrame; jobs with side outputs write them under ``out``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -98,8 +98,10 @@ def activity_summary_by_community(spark: SparkSession, root: str,
                     F.col("comments").alias("#comments"),
                     F.col("comments_on_unique_posts").alias("#comments_on_unique_posts"),
                     F.col("posts").alias("#posts"))
-     .repartition("subreddit")
-     .sortWithinPartitions(F.col("#comments_on_unique_posts").desc(), "Author")
+     # Range partitioning keeps each community's rows contiguous and in summary
+     # order, and splits a very large community over several tasks and files.
+     .repartitionByRange("subreddit", F.col("#comments_on_unique_posts").desc(), "Author")
+     .sortWithinPartitions("subreddit", F.col("#comments_on_unique_posts").desc(), "Author")
      .write.mode("errorifexists").partitionBy("subreddit")
      .options(**TSV_OPTIONS).csv(f"{out}/by_community"))
     return summary
@@ -153,17 +155,22 @@ def community_activity_overview(spark: SparkSession, root: str) -> DataFrame:
 def community_reference_check(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Counts of rows whose community name and id agree with the catalogue, or not.
 
-    Rows that are not ok go to ``quarantine/<table>``.
+    One pass per table: rows that are not ok are written to ``quarantine/<table>``
+    while an observation counts every kind on the way through, so the tables are
+    neither copied nor scanned twice.
     """
     out = out or new_output_dir(spark, "community_reference_check")
     catalogue = tables.communities(spark, root, ["subreddit_id", "display_name"])
-    tagged = []
+    counts = []
     for name, reader in (("comment_rows", tables.comments), ("post_rows", tables.posts)):
-        rows = materialize(communities.reference_kinds(catalogue, reader(spark, root), name),
-                           f"{out}/_tagged/{name}")
-        write_parquet(rows.where(F.col("kind") != "ok"), f"{out}/quarantine/{name}")
-        tagged.append(rows.select("table_name", "kind"))
-    return communities.reference_counts(tagged[0].unionByName(tagged[1]))
+        tagged = communities.reference_kinds(catalogue, reader(spark, root), name)
+        seen = Observation(f"reference_kinds_{name}")
+        observed = tagged.observe(seen, *[F.count_if(F.col("kind") == kind).alias(kind)
+                                          for kind in communities.REFERENCE_KINDS])
+        write_parquet(observed.where(F.col("kind") != "ok"), f"{out}/quarantine/{name}")
+        counts += [(name, kind, int(seen.get[kind])) for kind in communities.REFERENCE_KINDS]
+    result = spark.createDataFrame(counts, "table_name string, kind string, rows long")
+    return materialize(result, f"{out}/counts")
 
 
 def community_overlap(spark: SparkSession, root: str) -> DataFrame:
