@@ -62,16 +62,6 @@ def reference_kinds(communities: DataFrame, rows: DataFrame, table_name: str) ->
             .drop("_name"))
 
 
-def reference_counts(tagged: DataFrame) -> DataFrame:
-    """table_name, kind, rows with every (table, kind) present, zero counts included."""
-    spark = tagged.sparkSession
-    grid = spark.createDataFrame([(t, k) for t in ("comment_rows", "post_rows")
-                                  for k in REFERENCE_KINDS], "table_name string, kind string")
-    counts = tagged.groupBy("table_name", "kind").agg(F.count(F.lit(1)).alias("rows"))
-    return (grid.join(counts, ["table_name", "kind"], "left")
-            .select("table_name", "kind", F.coalesce("rows", F.lit(0)).cast("long").alias("rows")))
-
-
 COMMUNITY_REFERENCE_CHECK_SQL = """
 WITH u AS (SELECT 'comment_rows' AS table_name, subreddit, subreddit_id FROM comment_rows
            UNION ALL SELECT 'post_rows', subreddit, subreddit_id FROM post_rows),

@@ -29,6 +29,13 @@ def _freeze(df: DataFrame, key: str, parts: int) -> DataFrame:
     return df.repartition(parts, key).checkpoint(eager=True)
 
 
+def _union_all(parts):
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def comment_depth(comments: DataFrame) -> DataFrame:
     """id, depth, root of each comment (first row per id), following parent links.
 
@@ -38,37 +45,45 @@ def comment_depth(comments: DataFrame) -> DataFrame:
     whatever is still unresolved after log2(n) + 2 rounds lies on a cycle.
     Chains that reach a missing comment, or a parent that is neither a post nor
     a comment, resolve to null.
+
+    Only the rows that changed are written each round: the still-open rows and
+    the ones resolved in that round (kept as separate checkpointed pieces).  Once
+    ordinary chains have resolved, later rounds touch only the few comments
+    around cycles.
     """
     shared_dir(comments.sparkSession)
     parts = _partitions(comments)
     first = first_wins_nonnull(comments.select("seq", "id", "parent_id"), "id", "seq")
     p = F.col("parent_id")
-    state = first.select(
+    start = _freeze(first.select(
         "id",
         F.when(p.startswith("t3_"), DONE).when(p.startswith("t1_"), OPEN)
         .otherwise(BROKEN).alias("status"),
         t1_target("parent_id").alias("nxt"),
         F.when(p.startswith("t1_"), 1).when(p.startswith("t3_"), 0).cast("long").alias("hops"),
-        F.when(p.startswith("t3_"), p).alias("root"))
-    state = _freeze(state, "id", parts)
-    total = state.count()
+        F.when(p.startswith("t3_"), p).alias("root")), "id", parts)
+    total = start.count()
     max_rounds = int(math.ceil(math.log2(max(total, 2)))) + 2
+    resolved = [start.where(F.col("status") != OPEN)]
+    opened = start.where(F.col("status") == OPEN)
     for _ in range(max_rounds):
-        if state.where(F.col("status") == OPEN).limit(1).count() == 0:
+        if opened.limit(1).count() == 0:
             break
-        opened = state.where(F.col("status") == OPEN).alias("a")
-        target = state.alias("t")
-        stepped = opened.join(target, F.col("a.nxt") == F.col("t.id"), "left").select(
+        targets = _union_all(resolved + [opened]).alias("t")
+        stepped = opened.alias("a").join(targets, F.col("a.nxt") == F.col("t.id"), "left").select(
             F.col("a.id").alias("id"),
             F.when(F.col("t.id").isNull(), BROKEN).otherwise(F.col("t.status")).alias("status"),
             F.when(F.col("t.status") == OPEN, F.col("t.nxt")).alias("nxt"),
             F.when(F.col("t.status").isin(OPEN, DONE), F.col("a.hops") + F.col("t.hops"))
             .alias("hops"),
             F.when(F.col("t.status") == DONE, F.col("t.root")).alias("root"))
-        state = _freeze(state.where(F.col("status") != OPEN).unionByName(stepped), "id", parts)
-    resolved = F.col("status") == DONE
-    return state.select("id", F.when(resolved, F.col("hops")).alias("depth"),
-                        F.when(resolved, F.col("root")).alias("root"))
+        stepped = _freeze(stepped, "id", parts)
+        resolved.append(stepped.where(F.col("status") != OPEN))
+        opened = stepped.where(F.col("status") == OPEN)
+    done = F.col("status") == DONE
+    # Whatever is still open lies on or behind a cycle: no depth.
+    return _union_all(resolved + [opened]).select(
+        "id", F.when(done, F.col("hops")).alias("depth"), F.when(done, F.col("root")).alias("root"))
 
 
 def thread_tree_stats(depths: DataFrame) -> DataFrame:
