@@ -41,8 +41,9 @@ def comment_depth(comments: DataFrame) -> DataFrame:
 
     Pointer jumping: every unresolved comment points at an ancestor ``hops``
     levels up; each round it adopts its target's pointer (doubling the jump) or
-    its target's answer.  A chain of length L resolves in about log2(L) rounds;
-    whatever is still unresolved after log2(n) + 2 rounds lies on a cycle.
+    its target's answer.  A chain of length L resolves in about log2(L) rounds.
+    A round that resolves nothing (or log2(n) + 2 rounds) ends the loop: what is
+    still open lies on or behind a cycle.
     Chains that reach a missing comment, or a parent that is neither a post nor
     a comment, resolve to null.
 
@@ -78,8 +79,13 @@ def comment_depth(comments: DataFrame) -> DataFrame:
             .alias("hops"),
             F.when(F.col("t.status") == DONE, F.col("t.root")).alias("root"))
         stepped = _freeze(stepped, "id", parts)
-        resolved.append(stepped.where(F.col("status") != OPEN))
+        newly = stepped.where(F.col("status") != OPEN)
         opened = stepped.where(F.col("status") == OPEN)
+        # An unresolved acyclic chain resolves at least one comment every round,
+        # so a round that resolves nothing leaves only comments on or behind cycles.
+        if newly.limit(1).count() == 0:
+            break
+        resolved.append(newly)
     done = F.col("status") == DONE
     # Whatever is still open lies on or behind a cycle: no depth.
     return _union_all(resolved + [opened]).select(
