@@ -208,7 +208,10 @@ def author_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
         dangling_mass = stats["d"] or 0.0
         if stats["delta"] < tol:
             break
-    return state.select(F.col("node").alias("author"), "rank")
+    result = state.select(F.col("node").alias("author"), "rank").checkpoint(eager=True)
+    if cached is not None:
+        cached.unpersist()
+    return result
 
 
 COMMENT_DEPTH_SQL = """

@@ -6,7 +6,7 @@ DataFrame; jobs with side outputs write them under ``out``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -155,22 +155,20 @@ def community_activity_overview(spark: SparkSession, root: str) -> DataFrame:
 def community_reference_check(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Counts of rows whose community name and id agree with the catalogue, or not.
 
-    One pass per table: rows that are not ok are written to ``quarantine/<table>``
-    while an observation counts every kind on the way through, so the tables are
-    neither copied nor scanned twice.
+    Rows that are not ok are written to ``quarantine/<table>``.  The counts come
+    from a second scan that reads only the two community columns, so no table is
+    copied in full.
     """
     out = out or new_output_dir(spark, "community_reference_check")
     catalogue = tables.communities(spark, root, ["subreddit_id", "display_name"])
-    counts = []
+    narrow = []
     for name, reader in (("comment_rows", tables.comments), ("post_rows", tables.posts)):
         tagged = communities.reference_kinds(catalogue, reader(spark, root), name)
-        seen = Observation(f"reference_kinds_{name}")
-        observed = tagged.observe(seen, *[F.count_if(F.col("kind") == kind).alias(kind)
-                                          for kind in communities.REFERENCE_KINDS])
-        write_parquet(observed.where(F.col("kind") != "ok"), f"{out}/quarantine/{name}")
-        counts += [(name, kind, int(seen.get[kind])) for kind in communities.REFERENCE_KINDS]
-    result = spark.createDataFrame(counts, "table_name string, kind string, rows long")
-    return materialize(result, f"{out}/counts")
+        write_parquet(tagged.where(F.col("kind") != "ok"), f"{out}/quarantine/{name}")
+        narrow.append(communities.reference_kinds(
+            catalogue, reader(spark, root, ["subreddit", "subreddit_id"]), name)
+            .select("table_name", "kind"))
+    return communities.reference_counts(narrow[0].unionByName(narrow[1]))
 
 
 def community_overlap(spark: SparkSession, root: str) -> DataFrame:
