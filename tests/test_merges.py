@@ -195,3 +195,31 @@ def test_dedup_matches_sql(spark, scale):
     from threadlake.plans import summaries
     root = data_root(scale)
     assert_same(summaries.dedup_comments_first_wins(spark, root), root, authors.DEDUP_COMMENTS_FIRST_WINS_SQL)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_rescrape_changes(spark, scale):
+    root = data_root(scale)
+    cands = {}
+    for r in _pandas_rows(os.path.join(root, "comment_rows.parquet")).to_dict("records"):
+        if r["id"] is not None:
+            cands.setdefault(r["id"], []).append((r["retrieved_on"], 0, r["seq"], r["score"], r["body"]))
+    for line_no, obj in _records(os.path.join(root, "comment_dump.parquet"), COMMENT_FIELDS):
+        rid = ref.as_string(obj.get("id", ref.ABSENT))
+        if rid is None:
+            continue
+        scraped = ref.as_double(obj.get("retrieved_on", ref.ABSENT))
+        if scraped is None:
+            scraped = ref.as_double(obj.get("retrieved_utc", ref.ABSENT))
+        cands.setdefault(rid, []).append((scraped, 1, line_no, ref.as_long(obj.get("score", ref.ABSENT)),
+                                          ref.as_string(obj.get("body", ref.ABSENT))))
+    exp = []
+    for rid, rows in cands.items():
+        if len(rows) < 2:
+            continue
+        order = sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0.0, r[1], r[2]))
+        known = [r[0] for r in rows if r[0] is not None]
+        bodies = {r[4] for r in rows if r[4] is not None}
+        exp.append((rid, len(rows), min(known) if known else None, max(known) if known else None,
+                    order[0][3], order[-1][3], len(bodies) > 1))
+    assert _rows(dumps.rescrape_changes(spark, root).collect()) == _rows(exp)
