@@ -63,8 +63,15 @@ def _is_container(value: Column) -> Column:
 
 
 def as_string(value: Column) -> Column:
-    """Strings as they are, other scalars as their JSON text; objects, arrays, null give null."""
-    return F.when(_is_container(value), F.lit(None).cast("string")).otherwise(_text(value))
+    """Strings as they are, other scalars as their JSON text; objects, arrays, null give null.
+
+    A float literal with a zero fraction (``5.0``) is parsed into a scale-0
+    decimal and would print as ``5``; it gets its ``.0`` back.
+    """
+    zero_fraction = F.schema_of_variant(value).rlike(r"^DECIMAL\((1[0-8]|[1-9]),0\)$")
+    return (F.when(_is_container(value), F.lit(None).cast("string"))
+            .when(zero_fraction, F.concat(_text(value), F.lit(".0")))
+            .otherwise(_text(value)))
 
 
 def as_long(value: Column) -> Column:
