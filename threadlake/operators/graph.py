@@ -198,7 +198,7 @@ def author_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
                .agg(F.max("dangling").alias("dangling"), F.max("old").alias("_old"),
                     (F.lit(base) + F.lit(damping) * F.sum("c")).alias("rank"))
                .where(F.col("_old").isNotNull()))
-        new = new.checkpoint(eager=True) if step % 5 == 4 else new.cache()
+        new = new.checkpoint(eager=True) if step % 3 == 2 else new.cache()
         stats = new.agg(F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("d"),
                         F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("delta")).first()
         if cached is not None:
