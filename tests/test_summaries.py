@@ -22,3 +22,22 @@ CASES = [
 def test_matches_reference_sql(spark, scale, job, sql):
     root = data_root(scale)
     assert_same(job(spark, root), root, sql)
+
+
+def test_summary_tsv_is_sorted_by_rank(spark, scratch):
+    import csv
+    import glob
+    import os
+    root = data_root("odd")
+    summary = summaries.activity_summary(spark, root, out=scratch)
+    rows = []
+    for part in sorted(glob.glob(os.path.join(scratch, "user_summary.tsv", "part-*"))):
+        with open(part, encoding="utf-8", newline="") as fh:
+            reader = csv.reader(fh, delimiter="\t", quotechar='"')
+            header = next(reader)
+            assert header == ["Author", "#comments", "#comments_on_unique_posts", "#posts"]
+            rows += [(r[0], int(r[1]), int(r[2]), int(r[3])) for r in reader]
+    ranked = sorted((r["rank"], r["author"]) for r in summary.collect())
+    assert [r[0] for r in rows] == [a for _, a in ranked]
+    keys = [(-r[2], r[0].encode("utf-8")) for r in rows]
+    assert keys == sorted(keys)
