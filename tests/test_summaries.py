@@ -41,3 +41,24 @@ def test_summary_tsv_is_sorted_by_rank(spark, scratch):
     assert [r[0] for r in rows] == [a for _, a in ranked]
     keys = [(-r[2], r[0].encode("utf-8")) for r in rows]
     assert keys == sorted(keys)
+
+
+def test_user_summary_files_carry_the_totals(spark, scratch):
+    import os
+    import pandas as pd
+    root = data_root("odd")
+    c = pd.read_parquet(os.path.join(root, "comment_rows.parquet"))
+    p = pd.read_parquet(os.path.join(root, "post_rows.parquet"))
+    users = len(set(c["author"].dropna()) | set(p["author"].dropna()))
+    summaries.user_summary(spark, root, out=os.path.join(scratch, "a"))
+    assert f"user_summary_{len(c)}comments_{len(p)}posts_{users}users.tsv" in os.listdir(
+        os.path.join(scratch, "a"))
+    lc = c.sort_values("seq")
+    lc = pd.concat([lc[lc["id"].isna()], lc[lc["id"].notna()].drop_duplicates("id")])
+    lp = p.sort_values("seq")
+    lp = pd.concat([lp[lp["id"].isna()], lp[lp["id"].notna()].drop_duplicates("id")])
+    authors = set(lc["author"].dropna()) | set(lp["author"].dropna())
+    loaded_users = len(authors) + int(lc["author"].isna().any() or lp["author"].isna().any())
+    summaries.user_summary_from_tables(spark, root, out=os.path.join(scratch, "b"))
+    assert f"user_summary_{len(lc)}comments_{len(lp)}posts_{loaded_users}users.tsv" in os.listdir(
+        os.path.join(scratch, "b"))
