@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlake.llm import packing, token_files
+from threadlake.llm import (jaccard_join, language_id, mixing, near_vectors, packing, secrets,
+                            token_files, url_filter)
 from threadlake.session import new_output_dir
 from threadlake.sources.tables import read_table
 
@@ -30,3 +31,64 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     pieces = packing.cut_documents(read_table(spark, root, "documents", ["doc_id", "text"]),
                                    word_vocabulary())
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def held_out(doc_id: str, parts: int, part: int = 2) -> F.Column:
+    """Whether a document is kept from learning: its id's checksum leaves ``part``. False for null."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % parts == part, F.lit(False))
+
+
+def predicted_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones."""
+    docs = read_table(spark, root, "documents", ["doc_id", "text", "lang"])
+    out = held_out("doc_id", 4)
+    model = language_id.fit_languages(docs.where(~out))
+    return language_id.predict_languages(docs.select("doc_id", out.alias("held_out"), "text"), model) \
+        .drop("text")
+
+
+URL_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
+             ("net", "/es/", "block"), ("net", "/fr/", "block")]
+
+
+def judged_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the url rules let each page in, and the rule that decided."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_filter.judge_urls(read_table(spark, root, "pages", ["page_id", "url"]), rules).drop("url") \
+        .select("page_id", "host", "path", "rule", "verdict")
+
+
+def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document the mix of sources takes."""
+    docs = read_table(spark, root, "documents").select("doc_id", "source",
+                                                       mixing.word_count("text").alias("size"))
+    return mixing.mix_sources(docs).select("doc_id", "size", "source_size", "target",
+                                           (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def near_duplicate_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's group of near-duplicate texts and its number of links."""
+    docs = read_table(spark, root, "documents", ["doc_id", "text"])
+    found = jaccard_join.near_texts(docs).drop("text")
+    # The group is named by its least document id.
+    names = found.groupBy("class_id").agg(F.min("doc_id").alias("group_id"))
+    return found.join(names, "class_id").select("doc_id", "group_id", "n_links", "is_first")
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Each embedding's near-duplicate links within its label."""
+    return near_vectors.near_vectors(read_table(spark, root, "embeddings"))
+
+
+def found_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets in each document: counts by kind, positions, and how many look live."""
+    docs = read_table(spark, root, "documents", ["doc_id", "text", "source"])
+    found = secrets.scan_secrets(docs)
+    base = F.filter("secrets", lambda s: s["kind"] < 3)
+    count = {f"n_{kind}": F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("long")
+             for k, kind in enumerate(secrets.KINDS)}
+    return found.select(
+        "doc_id", *(count[f"n_{k}"].alias(f"n_{k}") for k in secrets.KINDS[:3]),
+        F.sha2(secrets.span_list(base), 256).alias("base_sha256"),
+        secrets.span_list("secrets").alias("spans"),
+        F.size(F.filter("secrets", lambda s: s["live"])).cast("long").alias("n_live"))
