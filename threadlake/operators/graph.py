@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from threadlake.functions.common import is_active_author, t1_target
 from threadlake.operators.dedup import first_wins_nonnull
-from threadlake.session import shared_dir
+from threadlake.session import new_output_dir, shared_dir
+from threadlake.sources.sinks import materialize
 
 OPEN, DONE, BROKEN = 0, 1, 2
 
@@ -121,38 +122,39 @@ def reply_graph_edges(comments: DataFrame) -> DataFrame:
             .agg(F.sum("n").cast("long").alias("weight")))
 
 
-def author_components(edges: DataFrame) -> DataFrame:
-    """author, component (least author name in its connected component).
+def connected_components(edges: DataFrame) -> DataFrame:
+    """node, component (least node connected with it) of every node in ``src`` or ``dst``.
 
-    Min-label propagation with shortcutting: each round every author takes the
-    least label among itself and its neighbours, then jumps to its label's label.
-    Labels only ever name authors of the same component and only decrease, so the
-    loop ends when a round changes nothing, with every author labelled by the
-    least name of its component.
+    Each round points every node at its least neighbour, if that is lower, and replaces
+    nodes by what they point at, which leaves at most half of them.  The least node of a
+    component is never replaced.  Counts and minima are taken in parts and AQE can split
+    the joins, so a node with very many edges does not fill one task.
     """
-    shared_dir(edges.sparkSession)
-    parts = _partitions(edges)
-    und = (edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"),
-                                                               F.col("src").alias("dst")))
-           .distinct())
-    und = _freeze(und, "src", parts)
-    labels = _freeze(und.groupBy(F.col("src").alias("node"))
-                     .agg(F.least(F.min("dst"), F.col("src")).alias("label")), "node", parts)
-    while True:
-        offered = (und.join(labels, und["src"] == labels["node"])
-                   .select(F.col("dst").alias("node"), "label"))
-        spread = (offered.unionByName(labels).groupBy("node").agg(F.min("label").alias("label")))
-        hop = spread.alias("s").join(spread.alias("l"), F.col("s.label") == F.col("l.node"), "left")
-        jumped = hop.select(F.col("s.node").alias("node"),
-                            F.least(F.col("s.label"), F.coalesce(F.col("l.label"), F.col("s.label")))
-                            .alias("label"))
-        new = _freeze(jumped, "node", parts)
-        changed = (new.alias("n").join(labels.alias("o"), "node")
-                   .where(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = new
-        if changed == 0:
-            break
-    return labels.select(F.col("node").alias("author"), F.col("label").alias("component"))
+    out = new_output_dir(edges.sparkSession, "components")
+    pairs = (edges.where("src IS NOT NULL AND dst IS NOT NULL")
+             .select(F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low")))
+    pairs = materialize(pairs.distinct(), f"{out}/edges")
+    labels = (pairs.select(F.col("high").alias("node")).unionByName(pairs.select(F.col("low").alias("node")))
+              .distinct().withColumn("component", F.col("node")))
+    pairs, step = pairs.where("high != low"), 0
+    while pairs.limit(1).count():
+        step += 1
+        down = materialize(pairs.groupBy("high").agg(F.min("low").alias("to")), f"{out}/down-{step}")
+        for column in ("high", "low"):
+            to = down.select(F.col("high").alias(column), "to")
+            pairs = pairs.join(to, column, "left").withColumn(column, F.coalesce("to", column)).drop("to")
+        pairs = materialize(pairs.where("high != low").select(
+            F.greatest("high", "low").alias("high"), F.least("high", "low").alias("low")).distinct(),
+            f"{out}/edges-{step}")
+        labels = materialize(
+            labels.join(down.withColumnRenamed("high", "component"), "component", "left")
+            .select("node", F.coalesce("to", "component").alias("component")), f"{out}/labels-{step}")
+    return labels
+
+
+def author_components(edges: DataFrame) -> DataFrame:
+    """author, component (least author name in its connected component)."""
+    return connected_components(edges).withColumnRenamed("node", "author")
 
 
 def author_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
