@@ -94,18 +94,19 @@ def near_texts(docs: DataFrame, words: int = WORDS, least: float = LEAST,
     """
     runs = runs_needed(least, recall)
 
-    @F.arrow_udf("item array<long>, kind string, paths array<struct<key:long, deeper:array<long>>>")
+    @F.arrow_udf("item array<int>, kind string, paths array<struct<key:long, deeper:array<long>>>")
     def prepare(texts: pa.Array) -> pa.Array:
         items, kinds, paths = [], [], []
         for text in texts.to_pylist():
             found = shingles(text or "", words)
-            items.append(found.view(np.int64))
+            # Half of each hash tells the shingles of two texts apart.
+            items.append(np.unique(found.astype(np.uint32)).view(np.int32))
             kinds.append(_fingerprint(found) if len(found) else None)
             paths.append([{"key": _signed(a), "deeper": [_signed(x) for x in set(b)]}
                           for a, b in chosen_paths(found, runs, least)] if len(found) else [])
         path = pa.list_(pa.struct([("key", pa.int64()), ("deeper", pa.list_(pa.int64()))]))
         return pa.StructArray.from_arrays(
-            [pa.array(items, pa.list_(pa.int64())), pa.array(kinds, pa.string()), pa.array(paths, path)],
+            [pa.array(items, pa.list_(pa.int32())), pa.array(kinds, pa.string()), pa.array(paths, path)],
             ["item", "kind", "paths"])
 
     out = new_output_dir(docs.sparkSession, "near-texts")
@@ -133,11 +134,15 @@ def _fingerprint(items: np.ndarray) -> str:
 
 def _candidates(sets: DataFrame, kinds: DataFrame) -> DataFrame:
     """row, copies, keys and item of the distinct sets that meet another one in a bucket."""
-    held = sets.join(kinds.select("row", "copies"), "row")
-    first = held.select("row", F.explode("paths").alias("p")).select("row", "p.*")
+    paths = sets.select("row", "paths").join(kinds.select("row"), "row")
+    first = paths.select("row", F.explode("paths").alias("p")).select("row", "p.*")
     crowd = first.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     met = first.join(crowd, "key").select(
         "row", F.explode(F.when(F.col("n") > SPLIT, F.col("deeper")).otherwise(F.array("key"))).alias("key"))
-    shared = met.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
+    # Similar sets meet in most runs; of buckets with the same rows one is enough.
+    mark = F.xxhash64("row")
+    members = met.distinct().groupBy("key").agg(
+        F.count(F.lit(1)).alias("n"), F.bit_xor(mark).alias("a"), F.bit_xor(F.xxhash64(mark)).alias("b"))
+    shared = members.where("n > 1").groupBy("n", "a", "b").agg(F.min("key").alias("key")).select("key")
     keys = met.join(shared, "key").groupBy("row").agg(F.collect_set("key").alias("keys"))
-    return held.select("row", "copies", "item").join(keys, "row")
+    return sets.select("row", "item").join(keys.join(kinds.select("row", "copies"), "row"), "row")
