@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlake.llm import (jaccard_join, language_id, mixing, near_vectors, packing, secrets,
-                            token_files, url_filter)
+from threadlake.llm import (jaccard_join, language_id, mixing, near_vectors, packing, recurrent_lm,
+                            secrets, token_files, url_filter)
 from threadlake.session import new_output_dir
 from threadlake.sources.tables import read_table
 
@@ -92,3 +92,11 @@ def found_secrets(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(secrets.span_list(base), 256).alias("base_sha256"),
         secrets.span_list("secrets").alias("spans"),
         F.size(F.filter("secrets", lambda s: s["live"])).cast("long").alias("n_live"))
+
+
+def scored_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Log-likelihood of every document, learned from six sevenths of them."""
+    docs = read_table(spark, root, "documents", ["doc_id", "text"])
+    docs = docs.withColumn("held_out", held_out("doc_id", 7))
+    return recurrent_lm.score_documents(docs, F.col("held_out")).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
