@@ -156,6 +156,9 @@ def score_classes(net: Network, classes: np.ndarray, sizes: np.ndarray) -> np.nd
     order = np.argsort(-sizes, kind="stable")
     first, left = (np.cumsum(sizes) - sizes)[order], sizes[order]
     out = np.zeros(len(sizes))
+    # States lie between -1 and 1, which bounds the exponents; a constant shift keeps them in range.
+    most = float((np.abs(net.output).sum(axis=0) + net.bias).max())
+    bias = net.bias - np.float32(max(0.0, most - 80))
     state, word = np.zeros((len(sizes), HIDDEN), np.float32), np.full(len(sizes), END)
     for at in range(0, int(left[0]) if len(left) else 0, WINDOW):
         states, rows, wanted = [], [], []
@@ -167,10 +170,11 @@ def score_classes(net: Network, classes: np.ndarray, sizes: np.ndarray) -> np.nd
             rows.append(np.arange(n))
             wanted.append(word)
         wanted, rows, states = np.concatenate(wanted), np.concatenate(rows), np.concatenate(states)
-        for k in range(0, len(rows), 8192):
-            logs = net.log_classes(states[k:k + 8192])
-            some = logs[np.arange(len(logs)), wanted[k:k + 8192]]
-            out += np.bincount(rows[k:k + 8192], some, minlength=len(out))
+        for k in range(0, len(rows), 1024):
+            raw = states[k:k + 1024] @ net.output + bias
+            some = raw[np.arange(len(raw)), wanted[k:k + 1024]]
+            some = some - np.log(np.exp(raw, out=raw).sum(axis=1))
+            np.add.at(out, rows[k:k + 1024], some)
     result = np.empty(len(sizes))
     result[order] = out
     return result

@@ -19,9 +19,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Words a worker remembers (about 150 bytes each) before it starts afresh.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 600_000
 # Characters of text encoded at a time; a longer text is encoded alone.
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 3_000_000
 _encoders: dict[str, "TextEncoder"] = {}
 
 
