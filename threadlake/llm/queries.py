@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlake.llm import (jaccard_join, language_id, mixing, near_vectors, packing, recurrent_lm,
-                            secrets, token_files, url_filter)
+                            search, secrets, token_files, url_filter)
 from threadlake.session import new_output_dir
 from threadlake.sources.tables import read_table
 
@@ -100,3 +100,9 @@ def scored_documents(spark: SparkSession, root: str) -> DataFrame:
     docs = docs.withColumn("held_out", held_out("doc_id", 7))
     return recurrent_lm.score_documents(docs, F.col("held_out")).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best matches in all documents for every fiftieth one."""
+    docs = read_table(spark, root, "documents", ["doc_id", "text"])
+    return search.top_documents(docs, F.col("doc_id") % 50 == 0)
