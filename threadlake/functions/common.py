@@ -24,9 +24,9 @@ def is_active_author(author: Column | str = "author") -> Column:
 
 
 def utc_date(seconds: Column | str = "created_utc") -> Column:
-    """UTC calendar date of an epoch-seconds value."""
+    """UTC calendar date of an epoch-seconds value; null beyond the range of dates."""
     s = F.col(seconds) if isinstance(seconds, str) else seconds
-    return F.date_from_unix_date(F.floor(s / F.lit(86400)).cast("int"))
+    return F.date_from_unix_date(F.floor(s / F.lit(86400)).try_cast("int"))
 
 
 def utc_month(seconds: Column | str = "created_utc") -> Column:
@@ -61,4 +61,4 @@ def t3(post_id: Column | str = "id") -> Column:
 def t1_target(parent_id: Column | str = "parent_id") -> Column:
     """The comment id a reply points at, or null when the parent is not a comment."""
     p = F.col(parent_id) if isinstance(parent_id, str) else parent_id
-    return F.when(p.startswith("t1_"), F.substring(p, 4, 1 << 30))
+    return F.when(p.startswith("t1_"), F.substr(p, F.lit(4)))

@@ -83,8 +83,10 @@ def as_long(value: Column) -> Column:
 
 
 def as_double(value: Column) -> Column:
-    """Numbers and numeric strings as doubles; anything else null."""
-    return _text(value).try_cast("double")
+    """Numbers and strings holding decimal numbers as doubles; anything else null."""
+    # A plain cast would also take Java literals such as "5d" and "NaN".
+    text = _text(value)
+    return F.when(text.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"), text.try_cast("double"))
 
 
 def as_bool(value: Column) -> Column:

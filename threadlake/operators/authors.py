@@ -243,7 +243,8 @@ def dataset_totals(comments: DataFrame, posts: DataFrame) -> DataFrame:
         "posts_loaded": loaded_rows(p),
         # Distinct non-null authors, plus one when a null author survives loading.
         "users_loaded": loaded_authors.agg(
-            (F.countDistinct("author") + F.max(F.col("author").isNull().cast("int"))).alias("n")),
+            (F.countDistinct("author")
+             + F.coalesce(F.max(F.col("author").isNull().cast("int")), F.lit(0))).alias("n")),
     })
 
 

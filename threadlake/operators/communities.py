@@ -103,7 +103,7 @@ def community_overlap(comments: DataFrame) -> DataFrame:
     combos = (pairs.groupBy("author").agg(F.array_sort(F.collect_list("subreddit")).alias("set"))
               .groupBy("set").agg(F.count(F.lit(1)).alias("authors")))
     expanded = (combos.select("authors", F.posexplode("set").alias("i", "a"), "set")
-                .select("authors", "a", F.explode(F.slice("set", F.col("i") + 2, 1 << 20)).alias("b")))
+                .select("authors", "a", F.explode(F.slice("set", F.col("i") + 2, F.size("set"))).alias("b")))
     shared = expanded.groupBy("a", "b").agg(F.sum("authors").cast("long").alias("shared"))
     sa, sb = sizes.alias("sa"), sizes.alias("sb")
     return (shared.join(sa, F.col("a") == F.col("sa.subreddit"))

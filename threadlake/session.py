@@ -46,17 +46,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs write intermediate tables and side outputs below it, so the folder must be
-    shared storage (HDFS, S3, ...) that every executor can reach.  Raises when the
-    setting is missing instead of falling back to a machine-local folder.
+    shared storage (HDFS, S3, ...) that every executor can reach.  Where the setting is
+    missing, a folder below the warehouse is used, which executors share as well.
     """
     directory = spark.sparkContext.getCheckpointDir()
     if not directory:
-        directory = spark.conf.get("spark.checkpoint.dir", None)
-        if directory:
-            spark.sparkContext.setCheckpointDir(directory)
-            directory = spark.sparkContext.getCheckpointDir()
-    if not directory:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        directory = (spark.conf.get("spark.checkpoint.dir", None)
+                     or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_shared")
+        spark.sparkContext.setCheckpointDir(directory)
+        directory = spark.sparkContext.getCheckpointDir()
     return directory.rstrip("/")
 
 

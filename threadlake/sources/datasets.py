@@ -1,8 +1,8 @@
 """Datasets laid out as theme folders, and their ingestion into line tables.
 
 A theme folder holds one community's files, each prefixed by the theme name:
-``<root>/<theme>/<theme>_comments.jsonl`` and ``<theme>_submissions.jsonl`` (or
-``.zst`` when compressed).  ``ingest_theme`` turns them into the dataset layout
+``<root>/<theme>/<theme>_comments`` and ``<theme>_submissions`` (with ``.zst`` when
+compressed).  Processed files, samples and databases beside them are left alone.  ``ingest_theme`` turns them into the dataset layout
 the jobs read: ``comment_dump`` and ``post_dump`` tables of (line_no, dump_file,
 line), numbered in file order.
 
@@ -41,23 +41,37 @@ def read_text_lines(spark: SparkSession, path: str, dump_file: str) -> DataFrame
                          "line")
 
 
-def read_dump(spark: SparkSession, path: str, dump_file: str, stage: str) -> DataFrame:
-    """Dump lines from ``path``: zstd files (any window) via the stream decoder, else text."""
-    files = compressed.list_files(spark, path + "*")
-    zst = [f for f in files if f.endswith(".zst")]
-    if zst:
-        lines = compressed.read_zstd_lines(spark, zst, stage)
+def raw_file(spark: SparkSession, path: str, suffix: str | None = None) -> str:
+    """The one raw dump at ``path``: the exact name, with ``suffix`` if given, else plain or ``.zst``.
+
+    Raises when there is none, and when both forms exist and ``suffix`` does not choose.
+    """
+    names = [path + suffix] if suffix is not None else [path, path + ".zst"]
+    found = [f for name in names for f in compressed.list_files(spark, name)]
+    if len(found) != 1:
+        raise ValueError(f"expected one of {', '.join(names)}; found {len(found)}")
+    return found[0]
+
+
+def read_dump(spark: SparkSession, path: str, dump_file: str, stage: str,
+              suffix: str | None = None) -> DataFrame:
+    """Dump lines of the raw file at ``path``: zstd (any window) via the stream decoder, else text."""
+    file = raw_file(spark, path, suffix)
+    if file.endswith(".zst"):
+        lines = compressed.read_zstd_lines(spark, [file], stage)
         return lines.select("line_no", F.lit(dump_file).alias("dump_file"), "line")
-    return read_text_lines(spark, path + "*", dump_file)
+    return read_text_lines(spark, file, dump_file)
 
 
-def ingest_theme(spark: SparkSession, root: str, theme: str, out: str) -> str:
+def ingest_theme(spark: SparkSession, root: str, theme: str, out: str,
+                 suffix: str | None = None) -> str:
     """Write a theme's raw dumps as the ``comment_dump`` and ``post_dump`` tables under ``out``.
 
-    Returns ``out``, a dataset root every job in ``threadlake.plans`` can read.
+    ``suffix`` names the raw files' ending where it is neither nothing nor ``.zst``, or where both
+    forms exist.  Returns ``out``, which the jobs over raw dumps can read.
     """
     for table, path in theme_paths(root, theme).items():
         name = path.rsplit("/", 1)[-1]
-        lines = read_dump(spark, path, name, f"{out}/_stage_{table}")
+        lines = read_dump(spark, path, name, f"{out}/_stage_{table}", suffix)
         write_parquet(lines, f"{out}/{table}.parquet")
     return out
