@@ -223,3 +223,12 @@ def test_rescrape_changes(spark, scale):
         exp.append((rid, len(rows), min(known) if known else None, max(known) if known else None,
                     order[0][3], order[-1][3], len(bodies) > 1))
     assert _rows(dumps.rescrape_changes(spark, root).collect()) == _rows(exp)
+
+
+def test_loads_and_upsert_can_run_again(spark, scratch):
+    from threadlake.plans import dumps, load
+    root = data_root("sf0.001")
+    for job in (load.load_comments, load.incremental_load_posts, dumps.upsert_comments_latest):
+        first = sorted(map(str, job(spark, root, out=f"{scratch}/{job.__name__}").where("id IS NOT NULL").collect()))
+        again = sorted(map(str, job(spark, root, out=f"{scratch}/{job.__name__}").where("id IS NOT NULL").collect()))
+        assert first == again

@@ -10,6 +10,8 @@ added (null-id rows are added again, as with any rerun).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -55,8 +57,9 @@ def _load_job(spark, root, out, table, dump_name, fields, order, columns, job):
     table = table or f"{out}/table"
     schema = table_schema(fields, order)
     create_table(spark, table, schema)
-    stage = stage_dump(tables.read_table(spark, root, dump_name), columns, f"{out}/_stage")
-    write_side_outputs(stage, dump_name, out)
+    run = f"{out}/run-{uuid.uuid4().hex[:12]}"  # so that a rerun into the same table works
+    stage = stage_dump(tables.read_table(spark, root, dump_name), columns, f"{run}/_stage")
+    write_side_outputs(stage, dump_name, run)
     return load_records(stage, order, schema, table)
 
 
@@ -95,10 +98,11 @@ def _incremental_job(spark, root, out, rows_name, dump_name, fields, order, seed
     append_new_rows(_with_source(first_wins(export, "id", "seq"), rows_name, "seq", order),
                     table, full)
     write_jsonl(spark.read.schema(full).parquet(table).groupBy("source").count(),
-                f"{out}/after_seed")
+                f"{out}/after_seed-{uuid.uuid4().hex[:12]}")
     # Second load: the raw dump, first line per id, only ids not stored yet.
-    stage = stage_dump(tables.read_table(spark, root, dump_name), columns, f"{out}/_stage")
-    write_side_outputs(stage, dump_name, out)
+    run = f"{out}/run-{uuid.uuid4().hex[:12]}"  # so that a rerun into the same table works
+    stage = stage_dump(tables.read_table(spark, root, dump_name), columns, f"{run}/_stage")
+    write_side_outputs(stage, dump_name, run)
     dump_rows = first_wins(good(stage, list(order)), "id", "line_no")
     append_new_rows(_with_source(dump_rows, dump_name, "line_no", order), table, full)
     return spark.read.schema(full).parquet(table)
