@@ -5,7 +5,7 @@ import os
 
 import duckdb
 
-TABLES = ("communities", "comment_rows", "post_rows", "comment_dump", "post_dump")
+TABLES = ("communities", "comment_rows", "post_rows", "post_scrapes", "comment_dump", "post_dump")
 
 
 def duckdb_rows(root: str, sql: str):

@@ -6,10 +6,10 @@ after its row count has been checked, and joined with a shuffle otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadlake.functions.common import is_active_author
+from threadlake.functions.common import is_active_author, month_index, utc_month
 from threadlake.operators.ranking import broadcast_if_small
 
 ACTIVE_SQL = "author IS NOT NULL AND author NOT IN ('', '[deleted]')"
@@ -89,6 +89,43 @@ GROUP BY g.table_name, g.kind
 """
 
 
+def community_author_churn(comments: DataFrame, posts: DataFrame) -> DataFrame:
+    """subreddit, month, active_authors, churned_authors (inactive there the month after).
+
+    Names are lower-cased.  The latest month of all has no next month yet: null.
+    """
+    def side(df):
+        return (df.where(is_active_author() & F.col("subreddit").isNotNull())
+                .select(F.lower("subreddit").alias("subreddit"), "author",
+                        month_index().alias("_index"), utc_month().alias("month"))
+                .where(F.col("month").isNotNull()))
+    activity = side(comments).unionByName(side(posts))
+    latest = activity.agg(F.max("_index")).scalar()
+    # An author has at most one row per community and month here.
+    next_active = F.lead("_index").over(Window.partitionBy("subreddit", "author").orderBy("_index"))
+    churned = F.coalesce(next_active > F.col("_index") + 1, F.lit(True))
+    return (activity.distinct().withColumn("_churned", churned)
+            .groupBy("subreddit", "month", "_index")
+            .agg(F.count(F.lit(1)).alias("active_authors"), F.count_if("_churned").alias("_n"))
+            .select("subreddit", "month", "active_authors",
+                    F.when(F.col("_index") < latest, F.col("_n")).alias("churned_authors")))
+
+
+COMMUNITY_AUTHOR_CHURN_SQL = f"""
+WITH u AS (SELECT subreddit, author, created_utc FROM comment_rows
+           UNION ALL SELECT subreddit, author, created_utc FROM post_rows),
+m AS (SELECT DISTINCT lower(subreddit) AS subreddit, author,
+             date_trunc('month', DATE '1970-01-01' + CAST(floor(created_utc / 86400) AS INTEGER)) AS m
+      FROM u WHERE {ACTIVE_SQL} AND subreddit IS NOT NULL AND created_utc IS NOT NULL)
+SELECT a.subreddit, strftime(a.m, '%Y-%m') AS month, count(*) AS active_authors,
+       CASE WHEN a.m < (SELECT max(m) FROM m) THEN count(*) FILTER (WHERE b.author IS NULL) END
+         AS churned_authors
+FROM m a LEFT JOIN m b ON a.subreddit = b.subreddit AND a.author = b.author
+                      AND b.m = a.m + INTERVAL 1 MONTH
+GROUP BY a.subreddit, a.m
+"""
+
+
 def community_overlap(comments: DataFrame) -> DataFrame:
     """a, b, shared, jaccard for every two communities sharing a commenter.
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadlake.functions.common import is_active_author, t1_target
@@ -109,6 +109,47 @@ def score_by_depth(depths: DataFrame, comments: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("comments"), F.avg("score").alias("mean_score")))
 
 
+def reply_latencies(depths: DataFrame, comments: DataFrame) -> DataFrame:
+    """depth, latency, n: how many replies came ``latency`` seconds after their parent."""
+    first = first_wins_nonnull(comments.select("seq", "id", "parent_id", "created_utc"), "id", "seq")
+    timed = first.where(F.col("created_utc").isNotNull())
+    replies = (depths.where(F.col("depth") > 0).select("id", "depth").join(timed, "id")
+               .select("depth", t1_target("parent_id").alias("pid"), "created_utc"))
+    parents = timed.select(F.col("id").alias("pid"), F.col("created_utc").alias("asked"))
+    return (replies.join(parents, "pid")
+            .groupBy("depth", (F.col("created_utc") - F.col("asked")).alias("latency"))
+            .agg(F.count(F.lit(1)).alias("n")))
+
+
+def latency_by_depth(latencies: DataFrame, block: int = 86_400) -> DataFrame:
+    """depth, replies, mean_seconds, median_seconds (exact) of :func:`reply_latencies`.
+
+    Latencies are counted in blocks first; only the blocks that hold the middle of a depth
+    are ordered by the second, so no task sorts all replies of one depth.  ``latencies`` is
+    read twice, so pass a stored table.
+    """
+    counts = latencies.withColumn("_block", F.floor(F.col("latency") / F.lit(block)))
+    depth = Window.partitionBy("depth")
+    up_to = depth.orderBy("_block").rowsBetween(Window.unboundedPreceding, 0)
+    blocks = (counts.groupBy("depth", "_block")
+              .agg(F.sum("n").alias("_n"), F.sum(F.col("n") * F.col("latency").cast("double")).alias("_sum"))
+              .withColumn("replies", F.sum("_n").over(depth))
+              .withColumn("mean_seconds", F.sum("_sum").over(depth) / F.col("replies"))
+              .withColumn("_end", F.sum("_n").over(up_to))
+              .withColumn("_low", F.floor((F.col("replies") + 1) / 2))
+              .withColumn("_high", F.floor(F.col("replies") / 2) + 1)
+              .where((F.col("_end") >= F.col("_low")) & (F.col("_end") - F.col("_n") < F.col("_high"))))
+    inside = Window.partitionBy("depth", "_block").orderBy("latency").rowsBetween(Window.unboundedPreceding, 0)
+    placed = (counts.join(blocks, ["depth", "_block"])
+              .withColumn("_at", F.col("_end") - F.col("_n") + F.sum("n").over(inside)))
+
+    def value_at(place):
+        return F.min(F.when(F.col("_at") >= F.col(place), F.col("latency")))
+    return (placed.groupBy("depth", "replies")
+            .agg(F.max("mean_seconds").alias("mean_seconds"),
+                 ((value_at("_low") + value_at("_high")) / 2).alias("median_seconds")))
+
+
 def reply_graph_edges(comments: DataFrame) -> DataFrame:
     """src, dst, weight: replies from one active author to another (first row per id)."""
     first = first_wins_nonnull(comments.select("seq", "id", "author", "parent_id"), "id", "seq")
@@ -244,3 +285,13 @@ s AS (SELECT id, score FROM comment_rows WHERE id IS NOT NULL
 SELECT d.depth, count(*) AS comments, avg(s.score) AS mean_score
 FROM d JOIN s ON d.id = s.id WHERE d.depth IS NOT NULL GROUP BY d.depth
 """
+
+REPLY_LATENCY_BY_DEPTH_SQL = f"""
+WITH d AS ({COMMENT_DEPTH_SQL}),
+s AS (SELECT id, parent_id, created_utc FROM comment_rows WHERE id IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq) = 1),
+l AS (SELECT d.depth, r.created_utc - p.created_utc AS latency
+      FROM d JOIN s r ON d.id = r.id JOIN s p ON r.parent_id = 't1_' || p.id WHERE d.depth > 0)
+SELECT depth, count(*) AS replies, avg(latency) AS mean_seconds, median(latency) AS median_seconds
+FROM l WHERE latency IS NOT NULL GROUP BY depth
+"""

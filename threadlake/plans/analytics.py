@@ -171,6 +171,13 @@ def community_reference_check(spark: SparkSession, root: str, out: str | None =
     return communities.reference_counts(narrow[0].unionByName(narrow[1]))
 
 
+def community_author_churn(spark: SparkSession, root: str) -> DataFrame:
+    """Authors active in a community one month and not the next."""
+    cols = ["subreddit", "author", "created_utc"]
+    return communities.community_author_churn(tables.comments(spark, root, cols),
+                                              tables.posts(spark, root, cols))
+
+
 def community_overlap(spark: SparkSession, root: str) -> DataFrame:
     """Shared commenters and Jaccard overlap of every two communities."""
     return communities.community_overlap(tables.comments(spark, root, ["author", "subreddit"]))
@@ -191,10 +198,9 @@ def validate_cleaned_rows(spark: SparkSession, root: str, out: str | None = None
     """Rule violations of the cleaned exports; violating rows go to ``quarantine/<table>``."""
     out = out or new_output_dir(spark, "validate_cleaned_rows")
     broken, rule_names = [], {}
-    for name, reader, rules in (("comment_rows", tables.comments, quality.comment_rules),
-                                ("post_rows", tables.posts, quality.post_rules)):
-        df = reader(spark, root)
-        table_rules = rules(df)
+    posts = tables.posts(spark, root).join(tables.read_table(spark, root, "post_scrapes"), "seq", "left")
+    for name, df, table_rules in (("comment_rows", tables.comments(spark, root), quality.comment_rules()),
+                                  ("post_rows", posts, quality.post_rules())):
         rule_names[name] = list(table_rules)
         rows = materialize(quality.violations(df, name, table_rules), f"{out}/quarantine/{name}")
         broken.append(rows.select("table_name", "rule"))
@@ -205,7 +211,9 @@ def write_partitioned_archive(spark: SparkSession, root: str, out: str | None =
     """Cleaned comments as Parquet partitioned by community and UTC month; rows per partition.
 
     The archive folder ``<out>/archive`` is replaced when the job is rerun with
-    the same ``out`` (overwrite, never append).  Rows are range-partitioned on
+    the same ``out`` (overwrite, never append).  The files keep the ``subreddit`` column,
+    because a folder name cannot tell an empty name from a missing one; the folders are
+    named by ``community``, its copy.  Rows are range-partitioned on
     (subreddit, month, created_utc) before the write:
     each task covers a contiguous slice, so a partition gets few files, and a hot
     community-month is split across several tasks instead of one.
@@ -213,12 +221,11 @@ def write_partitioned_archive(spark: SparkSession, root: str, out: str | None =
     out = out or new_output_dir(spark, "write_partitioned_archive")
     path = f"{out}/archive"
     comments = tables.comments(spark, root)
-    (comments.withColumn("month", utc_month())
+    (comments.withColumn("month", utc_month()).withColumn("community", F.col("subreddit"))
      .repartitionByRange("subreddit", "month", "created_utc")
-     .write.mode("overwrite").partitionBy("subreddit", "month").parquet(path))
-    data_cols = [f for f in comments.schema.fields if f.name != "subreddit"]
-    schema = T.StructType(data_cols + [T.StructField("subreddit", T.StringType()),
-                                       T.StructField("month", T.StringType())])
+     .write.mode("overwrite").partitionBy("community", "month").parquet(path))
+    schema = T.StructType(comments.schema.fields + [T.StructField("community", T.StringType()),
+                                                    T.StructField("month", T.StringType())])
     archive = spark.read.schema(schema).parquet(path)
     return archive.groupBy("subreddit", "month").agg(F.count(F.lit(1)).alias("rows"))
 

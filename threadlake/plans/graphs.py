@@ -26,6 +26,14 @@ def score_by_depth(spark: SparkSession, root: str) -> DataFrame:
                                 tables.comments(spark, root, ["seq", "id", "score"]))
 
 
+def reply_latency_by_depth(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """How long after their parent replies arrive, at each reply depth."""
+    out = out or new_output_dir(spark, "reply_latency_by_depth")
+    latencies = graph.reply_latencies(comment_depth(spark, root), tables.comments(
+        spark, root, ["seq", "id", "parent_id", "created_utc"]))
+    return graph.latency_by_depth(materialize(latencies, f"{out}/latencies"))
+
+
 def _edges(spark, root, out):
     return materialize(graph.reply_graph_edges(
         tables.comments(spark, root, ["seq", "id", "author", "parent_id"])), f"{out}/edges")

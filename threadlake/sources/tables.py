@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadlake.session import configure
 
-TABLES = ("communities", "comment_rows", "post_rows", "comment_dump", "post_dump")
+TABLES = ("communities", "comment_rows", "post_rows", "post_scrapes", "comment_dump", "post_dump")
 
 
 def table_path(root: str, name: str) -> str:
