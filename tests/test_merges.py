@@ -187,7 +187,7 @@ def test_tsv_fails_when_a_field_is_in_no_record(spark, scratch):
         .coalesce(1).write.parquet(os.path.join(folder, "comment_dump.parquet"))
     with pytest.raises(clean.MissingFieldError):
         clean.comments_to_tsv(spark, folder, out=os.path.join(scratch, "out"))
-    assert not os.path.exists(os.path.join(scratch, "out", "comment_dump.tsv"))
+    assert not os.path.exists(os.path.join(scratch, "out"))
 
 
 @pytest.mark.parametrize("scale", ["sf0.01"])

@@ -146,8 +146,12 @@ def table_summary_groups(comments: DataFrame, posts: DataFrame) -> DataFrame:
     A null author is a user whose counts are 0, because null equals no author.
     ``comment_rows_n`` and ``post_rows_n`` keep the raw row counts for totals.
     """
-    lc = loaded_comments(comments.select("seq", "id", "author", "link_id"))
-    lp = loaded_posts(posts.select("seq", "id", "author"))
+    return keyed_summary_groups(loaded_comments(comments.select("seq", "id", "author", "link_id")),
+                                loaded_posts(posts.select("seq", "id", "author")))
+
+
+def keyed_summary_groups(lc: DataFrame, lp: DataFrame) -> DataFrame:
+    """As :func:`table_summary_groups`, for tables that hold every id once already."""
     c = (lc.groupBy("author")
          .agg(F.count(F.lit(1)).alias("comment_rows_n"),
               F.countDistinct("link_id").alias("num_comments_unique_posts")))

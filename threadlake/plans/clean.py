@@ -16,26 +16,26 @@ from threadlake.operators import records as R
 from threadlake.schemas import COMMENT_FIELDS, POST_FIELDS, cleaned_schema
 from threadlake.session import new_output_dir
 from threadlake.sources import tables
-from threadlake.sources.dumps import BAD, GOOD, classify_lines
+from threadlake.sources.dumps import BAD, GOOD, classify_lines, good_records
 from threadlake.sources.sinks import materialize, read_tsv, write_jsonl, write_parquet, write_tsv
 
 
-def stage_dump(dump: DataFrame, columns, path: str, presence_of=()) -> DataFrame:
+def stage_dump(dump: DataFrame, columns, path: str) -> DataFrame:
     """Parse a dump once and stage it as Parquet.
 
     Columns: ``line_no``, ``status`` (good, blank, bad), ``line`` (bad lines
-    only), the typed ``columns`` (expressions over ``record``) and one
-    ``_has_<key>`` flag per key in ``presence_of``.
+    only) and the typed ``columns`` (expressions over ``record`` and the dump's columns).
     """
-    lines = classify_lines(dump)
-    flags = [J.is_present(J.field(F.col("record"), key)).alias(f"_has_{key}")
-             for key in presence_of]
-    staged = lines.select("line_no", "status",
-                          F.when(F.col("status") == BAD, F.col("line")).alias("line"),
-                          *columns, *flags)
+    staged = classify_lines(dump).select(
+        "line_no", "status", F.when(F.col("status") == BAD, F.col("line")).alias("line"), *columns)
     return materialize(staged, path)
 
 
+def nested_media(rows: DataFrame) -> DataFrame:
+    """``rows`` with the JSON text of ``media``, if there, as a nested value for JSON lines."""
+    return rows.withColumn("media", F.try_parse_json("media")) if "media" in rows.columns else rows
+
+
 def good(stage: DataFrame, names) -> DataFrame:
     """Good lines of a stage with ``line_no`` and the named typed columns."""
     return stage.where(F.col("status") == GOOD).select("line_no", *names)
@@ -58,7 +58,7 @@ def _clean_job(spark, root, out, dump_name, fields, job):
     names = [f.name for f in fields]
     rows = good(stage, names)
     # Range-partitioned sort: part files in name order hold the lines in line_no order.
-    write_jsonl(rows.orderBy("line_no"), f"{out}/cleaned.jsonl")
+    write_jsonl(nested_media(rows.orderBy("line_no")), f"{out}/cleaned.jsonl")
     write_side_outputs(stage, dump_name, out)
     return rows
 
@@ -77,16 +77,27 @@ class MissingFieldError(ValueError):
     """A wanted field occurs in no good record of the dump."""
 
 
+def missing_fields(dump: DataFrame, names) -> list[str]:
+    """The ``names`` that are a key of no good record.
+
+    Most are found among the first lines read; the whole dump is parsed only for the others.
+    """
+    for lines in (dump.limit(1000), dump):
+        if names:
+            found = good_records(lines, keep=()).agg(*[
+                F.max(J.is_present(J.field(F.col("record"), n)).cast("int")).alias(n) for n in names]).first()
+            names = [n for n in names if not found[n]]
+    return names
+
+
 def _tsv_job(spark, root, out, dump_name, fields, job):
     out = out or new_output_dir(spark, job)
     dump = tables.read_table(spark, root, dump_name)
     names = [f.name for f in fields]
-    stage = stage_dump(dump, R.clean_columns(fields), f"{out}/_stage", presence_of=names)
-    present = (stage.where(F.col("status") == GOOD)
-               .agg(*[F.max(F.col(f"_has_{n}").cast("int")).alias(n) for n in names]).first())
-    missing = [n for n in names if not present[n]]
+    missing = missing_fields(dump, names)
     if missing:
         raise MissingFieldError(f"fields in no record of {dump_name}: {', '.join(missing)}")
+    stage = stage_dump(dump, R.clean_columns(fields), f"{out}/_stage")
     path = write_tsv(good(stage, names).orderBy("line_no"), f"{out}/{dump_name}.tsv")
     write_side_outputs(stage, dump_name, out)
     return read_tsv(spark, path, cleaned_schema(fields))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlake.operators import authors
+from threadlake.plans import load
 from threadlake.session import new_output_dir
 from threadlake.sources import tables
 from threadlake.sources.sinks import materialize, write_tsv
@@ -92,15 +93,37 @@ def user_summary(spark: SparkSession, root: str, out: str | None = None) -> Data
 def user_summary_from_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Three counts per author of the keyed tables; a null author is one user."""
     out = _out(spark, out, "user_summary_from_tables")
-    groups = materialize(authors.table_summary_groups(
+    return _export_table_summary(authors.table_summary_groups(
         tables.comments(spark, root, ["seq", "id", "author", "link_id"]),
-        tables.posts(spark, root, ["seq", "id", "author"])), f"{out}/groups")
+        tables.posts(spark, root, ["seq", "id", "author"])), out)
+
+
+def _export_table_summary(groups: DataFrame, out: str) -> DataFrame:
+    groups = materialize(groups, f"{out}/groups")
     totals = groups.agg(F.sum("comment_rows_n"), F.sum("post_rows_n"), F.count(F.lit(1))).first()
     summary = groups.drop("comment_rows_n", "post_rows_n")
     write_tsv(summary, f"{out}/{_totals_name(totals[0] or 0, totals[1] or 0, totals[2])}")
     return summary
 
 
+def user_summary_of_loaded(comments: DataFrame, posts: DataFrame, out: str) -> DataFrame:
+    """Three counts per author of two tables written by the load jobs."""
+    return _export_table_summary(authors.keyed_summary_groups(comments, posts), out)
+
+
+def lookup_loaded_author(comments: DataFrame, posts: DataFrame, author: str) -> DataFrame:
+    """Every comment and post of one author in two tables written by the load jobs."""
+    return authors.lookup_author(comments.withColumnRenamed("line_no", "seq"),
+                                 posts.withColumnRenamed("line_no", "seq"), author)
+
+
+def loaded_tables_user_summary(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Load both raw dumps into keyed tables, then count every author's rows in them."""
+    out = _out(spark, out, "loaded_tables_user_summary")
+    return user_summary_of_loaded(load.load_comments(spark, root, f"{out}/comments"),
+                                  load.load_posts(spark, root, f"{out}/posts"), out)
+
+
 def distinct_authors(spark: SparkSession, root: str) -> DataFrame:
     """Distinct author values of each cleaned file with row counts."""
     return authors.distinct_authors(tables.comments(spark, root, ["author"]),
