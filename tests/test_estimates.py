@@ -59,18 +59,9 @@ def test_heavy_authors(spark, scale):
     assert all(abs(got[a] - counts[a]) <= 0.01 * counts[a] for a in got)
 
 
-def test_misra_gries_bound():
-    # Made-up skewed stream: one value holds a third of the rows.
-    rng = np.random.default_rng(7)
-    values = np.concatenate([np.full(3000, "hot"), rng.integers(0, 5000, 6000).astype(str)])
-    rng.shuffle(values)
-    batches = [pd.DataFrame({"author": chunk}) for chunk in np.array_split(values, 7)]
-    out = next(sketches.misra_gries(iter(batches), k=50))
-    est = dict(zip(out["author"], out["n"]))
-    assert est.pop(None) == len(values)
-    exact = pd.Series(values).value_counts()
-    assert all(0 <= exact[a] - n <= len(values) / 51 for a, n in est.items())
-    assert exact["hot"] - est["hot"] <= len(values) / 51
+def test_heavy_authors_of_no_comments(spark):
+    empty = spark.createDataFrame([], "author string")
+    assert sketches.approx_heavy_authors(empty).count() == 0
 
 
 def _jaccard_pairs(root):
@@ -98,6 +89,16 @@ def test_near_duplicate_titles(spark, scale):
     assert all(k in exact and abs(exact[k] - j) < 1e-12 for k, j in got.items())
 
 
+def test_thousands_of_equal_titles_are_compared_once(spark, scratch):
+    # Made-up posts: 1,500 reposts of one title, and one that differs in its last word.
+    title = " ".join(f"w{i}" for i in range(40))
+    rows = [(i, f"p{i:04}", title) for i in range(1500)] + [(1500, "q", title[:-3] + "end")]
+    posts = spark.createDataFrame(rows, "seq long, id string, title string")
+    sets = text.title_sets(posts, scratch)
+    assert text.similar_sets(sets).count() == 1
+    assert text.near_duplicate_titles(sets).count() == 1501 * 1500 // 2
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_duplicate_body_spam(spark, scale):
     root = data_root(scale)

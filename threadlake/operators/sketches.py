@@ -2,13 +2,11 @@
 
 ``approx_count_distinct`` (HyperLogLog++) and ``percentile_approx`` (a
 Greenwald-Khanna style sketch) are Spark built-ins whose per-group state has a
-fixed size.  Heavy authors use mergeable Misra-Gries summaries computed per
-partition with vectorised pandas, so each task holds at most ``k`` counters.
+fixed size.  Heavy authors come from the built-in frequent-items sketch, merged in two levels.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,42 +30,22 @@ def approx_score_quantiles(comments: DataFrame, accuracy: int = 10_000) -> DataF
                                         for i, name in enumerate(("q50", "q90", "q99"))]))
 
 
-def misra_gries(batches, k: int):
-    """Misra-Gries summary of the ``author`` values in an iterator of pandas frames.
+def approx_heavy_authors(comments: DataFrame, share: float = 0.0045, counters: int = 50_000,
+                         groups: int = 256) -> DataFrame:
+    """author, comments_est for authors with at least about ``share`` of all comments.
 
-    Each batch is counted exactly, merged into the running counters and, when more
-    than ``k`` remain, reduced by subtracting the (k+1)-th largest count.  Every
-    estimate undercounts by at most n / (k + 1) for the n values seen.  The last
-    row (null author) carries n.
+    Sketches of at most ``counters`` authors are built in tasks, merged within ``groups`` and then
+    into one.  A merged count is off by at most a few rows in ``counters``, far less than what lies
+    between the shares 0.4%, never returned, and 0.5%, always returned.
     """
-    counters = pd.Series(dtype="int64")
-    seen = 0
-    for pdf in batches:
-        seen += len(pdf)
-        counters = counters.add(pdf["author"].value_counts(), fill_value=0)
-        if len(counters) > k:
-            cut = counters.nlargest(k + 1).iloc[-1]
-            counters = counters[counters > cut] - cut
-    out = pd.DataFrame({"author": counters.index.astype(object), "n": counters.values.astype("int64")})
-    yield pd.concat([out, pd.DataFrame({"author": [None], "n": [seen]})], ignore_index=True)
-
-
-def heavy_author_summaries(comments: DataFrame, k: int = 50_000) -> DataFrame:
-    """Per-partition Misra-Gries counters (author, n) plus one (null, rows) row per partition."""
     active = comments.where(is_active_author()).select("author")
-    return active.mapInPandas(lambda it: misra_gries(it, k), "author string, n long")
-
-
-def approx_heavy_authors(summaries: DataFrame, share: float = 0.0045) -> DataFrame:
-    """author, comments_est for authors whose merged estimate is at least ``share`` of all.
-
-    Summing per-partition summaries keeps the total undercount at most T/(k+1),
-    so with k = 50,000 every author above 0.5% of T clears a 0.45% threshold and
-    no author below 0.4% does.  ``summaries`` should be materialised first: it is
-    read twice (total and estimates).
-    """
-    total = summaries.where(F.col("author").isNull()).agg(F.sum("n")).first()[0] or 0
-    merged = (summaries.where(F.col("author").isNotNull())
-              .groupBy("author").agg(F.sum("n").alias("est")))
-    return (merged.where(F.col("est") >= F.lit(share * total))
-            .select("author", F.col("est").cast("double").alias("comments_est")))
+    merged = (active.groupBy(F.pmod(F.spark_partition_id(), F.lit(groups)).alias("part"))
+              .agg(F.expr(f"approx_top_k_accumulate(author, {counters})").alias("sketch"),
+                   F.count(F.lit(1)).alias("n"))
+              # Grouped by a constant: no comments give no row.
+              .groupBy(F.lit(1).alias("all"))
+              .agg(F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"), F.sum("n").alias("n")))
+    most = int(1 / share) + 1
+    return (merged.select("n", F.expr(f"inline(approx_top_k_estimate(sketch, {most}))"))
+            .where(F.col("count") >= F.col("n") * share)
+            .select(F.col("item").alias("author"), F.col("count").cast("double").alias("comments_est")))

@@ -1,29 +1,31 @@
-"""Text jobs: near-duplicate titles (MinHash LSH) and repeated comment text.
-
-Near-duplicate search never compares all pairs.  Each title's set of word
-3-shingles gets 100 MinHash values (vectorised with numpy in a pandas UDF),
-grouped into 20 bands of 5; two titles become
-candidates only when a whole band matches, which for Jaccard similarity J happens
-with probability 1 - (1 - J^5)^20 (0.99999998 at J = 0.9, about 5% at J = 0.3).
-Candidates are then scored exactly and kept from 0.7 up.
+"""Text jobs: near-duplicate titles and repeated comment text.
+
+Near-duplicate search compares distinct sets of word 3-shingles, and only those that share a rare
+shingle, by a prefix filter that misses none.  Equal titles are one set until the result is written.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadlake.functions.common import DELETED, REMOVED, is_active_author
 from threadlake.operators.dedup import first_wins_nonnull
-
-BANDS, ROWS = 20, 5
+from threadlake.sources.sinks import materialize
 
 # Unicode white space, as Python's str.split() and Java's (?U)\s understand it.
 WHITE = r"(?U)\s+"
 
 
+class TitleSets(NamedTuple):
+    """Stored tables: ``posts`` (id, set_id) and ``sets`` (set_id, shingles, rarest first)."""
+
+    posts: DataFrame
+    sets: DataFrame
+
+
 def title_shingles(posts: DataFrame) -> DataFrame:
     """id, shingles: distinct lower-cased word 3-grams of each first-seen post title."""
     first = first_wins_nonnull(posts.where(F.col("title").isNotNull())
@@ -37,58 +39,49 @@ def title_shingles(posts: DataFrame) -> DataFrame:
                 .alias("shingles")))
 
 
-def _hash_params(count: int, seed: int = 20240601):
-    rng = np.random.default_rng(seed)
-    a = rng.integers(1, 2**63 - 1, size=count, dtype=np.int64).astype(np.uint64) | np.uint64(1)
-    b = rng.integers(0, 2**63 - 1, size=count, dtype=np.int64).astype(np.uint64)
-    return a, b
-
+def title_sets(posts: DataFrame, out: str) -> TitleSets:
+    """The distinct shingle sets of all titles, stored below ``out``, and which posts have them."""
+    titles = materialize(title_shingles(posts).withColumn("shingles", F.array_sort("shingles"))
+                         .withColumn("set_id", F.sha2(F.concat_ws("\n", "shingles"), 256)), f"{out}/titles")
+    sets = titles.groupBy("set_id").agg(F.any_value("shingles").alias("shingles"))
+    shingles = sets.select("set_id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    counts = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("df"))
+    # Rarest first, in the same order for every set.
+    ordered = shingles.join(counts, "shingle").groupBy("set_id").agg(
+        F.array_sort(F.collect_list(F.struct("df", "shingle"))).alias("s")) \
+        .select("set_id", F.col("s.shingle").alias("shingles"))
+    return TitleSets(titles.select("id", "set_id"), materialize(ordered, f"{out}/sets"))
 
-_A, _B = _hash_params(BANDS * ROWS)
-_BAND_MIX = np.uint64(0x9E3779B97F4A7C15)
 
+def similar_sets(titles: TitleSets, least: float = 0.9) -> DataFrame:
+    """set_a, set_b, jaccard for every two distinct sets with Jaccard of ``least`` or more.
 
-def band_keys(hashes: pd.Series) -> pd.Series:
-    """For each row's array of shingle hashes, the 20 LSH band keys.
-
-    MinHash with multiply-add hashing modulo 2**64 (top 32 bits kept): for every
-    hash function the minimum over the row's shingles, computed for a whole Arrow
-    batch at once with numpy; each band of 5 minima is folded into one key.
-    """
-    lengths = hashes.map(len).to_numpy()
-    if len(lengths) == 0:
-        return pd.Series([], dtype=object)
-    flat = np.concatenate([np.asarray(h, dtype=np.int64) for h in hashes]).astype(np.uint64)
-    with np.errstate(over="ignore"):
-        mixed = ((flat[:, None] * _A[None, :] + _B[None, :]) >> np.uint64(32))
-        starts = np.concatenate([[0], np.cumsum(lengths)[:-1]])
-        mins = np.minimum.reduceat(mixed, starts, axis=0).reshape(len(lengths), BANDS, ROWS)
-        keys = np.zeros((len(lengths), BANDS), dtype=np.uint64)
-        for r in range(ROWS):
-            keys = keys * _BAND_MIX + mins[:, :, r]
-    return pd.Series(list(keys.astype(np.int64)))
-
-
-def near_duplicate_titles(sets: DataFrame, keep: float = 0.7) -> DataFrame:
-    """id_a, id_b, jaccard for title pairs found by LSH with exact Jaccard >= ``keep``.
-
-    ``sets`` is the output of :func:`title_shingles`; it is read three times, so
-    pass a materialised table.
+    Two such sets share one of the first n - ceil(least * n) + 1 of their n shingles when both list
+    them in one order, rarest first.  So joining on those few shingles misses no pair.
     """
-    keys_udf = F.pandas_udf(band_keys, "array<bigint>")
-    hashes = F.transform("shingles", lambda x: F.xxhash64(x))
-    bands = (sets.select("id", keys_udf(hashes).alias("keys"))
-             .select("id", F.posexplode("keys").alias("band", "bucket")))
-    a, b = bands.alias("a"), bands.alias("b")
-    pairs = (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.bucket") == F.col("b.bucket"))
-                    & (F.col("a.id") < F.col("b.id")))
-             .select(F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b")).distinct())
-    sa = sets.select(F.col("id").alias("id_a"), F.col("shingles").alias("sa"))
-    sb = sets.select(F.col("id").alias("id_b"), F.col("shingles").alias("sb"))
-    scored = (pairs.join(sa, "id_a").join(sb, "id_b")
-              .select("id_a", "id_b", (F.size(F.array_intersect("sa", "sb"))
-                                       / F.size(F.array_union("sa", "sb"))).alias("jaccard")))
-    return scored.where(F.col("jaccard") >= keep)
+    n = F.size("shingles")
+    # A little less than the exact bound, so that rounding never shortens a prefix.
+    first = (n - F.ceil(n * F.lit(least - 1e-9)) + 1).cast("int")
+    keys = titles.sets.select("set_id", n.alias("n"), F.explode(F.slice("shingles", F.lit(1), first)).alias("k"))
+    a, b = keys.alias("a"), keys.alias("b")
+    pairs = (a.join(b, (F.col("a.k") == F.col("b.k")) & (F.col("a.set_id") < F.col("b.set_id"))
+                    & (F.least("a.n", "b.n") >= F.greatest("a.n", "b.n") * (least - 1e-9)))
+             .select(F.col("a.set_id").alias("set_a"), F.col("b.set_id").alias("set_b")).distinct())
+    sa, sb = (titles.sets.select(F.col("set_id").alias(f"set_{x}"), F.col("shingles").alias(f"s{x}")) for x in "ab")
+    jaccard = F.size(F.array_intersect("sa", "sb")) / F.size(F.array_union("sa", "sb"))
+    return (pairs.join(sa, "set_a").join(sb, "set_b").select("set_a", "set_b", jaccard.alias("jaccard"))
+            .where(F.col("jaccard") >= least))
+
+
+def near_duplicate_titles(titles: TitleSets, least: float = 0.9) -> DataFrame:
+    """id_a, id_b, jaccard for every two posts whose titles have Jaccard of ``least`` or more."""
+    same = titles.sets.select(F.col("set_id").alias("set_a"), F.col("set_id").alias("set_b"),
+                              F.lit(1.0).alias("jaccard"))
+    a = titles.posts.select(F.col("id").alias("a"), F.col("set_id").alias("set_a"))
+    b = titles.posts.select(F.col("id").alias("b"), F.col("set_id").alias("set_b"))
+    pairs = similar_sets(titles, least).unionByName(same).join(a, "set_a").join(b, "set_b")
+    return (pairs.where((F.col("set_a") != F.col("set_b")) | (F.col("a") < F.col("b")))
+            .select(F.least("a", "b").alias("id_a"), F.greatest("a", "b").alias("id_b"), "jaccard"))
 
 
 def normal_body(body):

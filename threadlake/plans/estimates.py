@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from threadlake.operators import learn, sketches, text
 from threadlake.session import new_output_dir
 from threadlake.sources import tables
-from threadlake.sources.sinks import materialize
 
 
 def approx_distinct_authors_by_day(spark: SparkSession, root: str) -> DataFrame:
@@ -21,20 +20,16 @@ def approx_score_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return sketches.approx_score_quantiles(tables.comments(spark, root, ["subreddit", "score"]))
 
 
-def approx_heavy_authors(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def approx_heavy_authors(spark: SparkSession, root: str) -> DataFrame:
     """Authors writing a large share of comments, from one bounded-memory pass."""
-    out = out or new_output_dir(spark, "approx_heavy_authors")
-    summaries = materialize(sketches.heavy_author_summaries(
-        tables.comments(spark, root, ["author"])), f"{out}/summaries")
-    return sketches.approx_heavy_authors(summaries)
+    return sketches.approx_heavy_authors(tables.comments(spark, root, ["author"]))
 
 
 def near_duplicate_titles(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Pairs of posts with near-duplicate titles, found by MinHash LSH."""
+    """Pairs of posts with near-duplicate titles, found by rare shared shingles."""
     out = out or new_output_dir(spark, "near_duplicate_titles")
-    sets = materialize(text.title_shingles(tables.posts(spark, root, ["seq", "id", "title"])),
-                       f"{out}/shingles")
-    return text.near_duplicate_titles(sets)
+    return text.near_duplicate_titles(text.title_sets(
+        tables.posts(spark, root, ["seq", "id", "title"]), out))
 
 
 def duplicate_body_spam(spark: SparkSession, root: str) -> DataFrame:
