@@ -85,10 +85,10 @@ def found_secrets(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents", ["doc_id", "text", "source"])
     found = secrets.scan_secrets(docs)
     base = F.filter("secrets", lambda s: s["kind"] < 3)
-    count = {f"n_{kind}": F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("long")
-             for k, kind in enumerate(secrets.KINDS)}
+    kinds = F.col("secrets.kind")
     return found.select(
-        "doc_id", *(count[f"n_{k}"].alias(f"n_{k}") for k in secrets.KINDS[:3]),
+        "doc_id", *((F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{kind}")
+                    for k, kind in enumerate(secrets.KINDS[:3])),
         F.sha2(secrets.span_list(base), 256).alias("base_sha256"),
         secrets.span_list("secrets").alias("spans"),
         F.size(F.filter("secrets", lambda s: s["live"])).cast("long").alias("n_live"))

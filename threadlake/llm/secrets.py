@@ -46,9 +46,12 @@ def find_spans(text: str) -> list[tuple[int, int, int, str]]:
     spans = [(*m.span(), 0, m[2]) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
     spans += [(*m.span(), 1, m[0]) for m in _ACCESS.finditer(text)]
     spans += [(*m.span(), 2, m[0]) for m in _HEX.finditer(text)]
-    taken = sorted(spans)
+    taken, at, end = sorted(spans), 0, 0
     for m in _TOKEN.finditer(text):
-        if _random_looking(m[0]) and not any(a < m.end() and m.start() < b for a, b, *_ in taken):
+        # ``end`` is where the furthest of the spans that start before this one's end stops.
+        while at < len(taken) and taken[at][0] < m.end():
+            end, at = max(end, taken[at][1]), at + 1
+        if end <= m.start() and _random_looking(m[0]):
             spans.append((*m.span(), 3, m[0]))
     return sorted(spans, key=lambda s: (s[0], s[2]))
 
