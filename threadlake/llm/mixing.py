@@ -7,7 +7,7 @@ number of copies; the chances are such that no document gains or loses on averag
 words of the source stay the same.  The other goes on to meet the next.  A block of
 BLOCK documents leaves one with a fraction, those meet in blocks again, and the last of a
 source is rounded to the nearest copy.  So a source misses its target by at most half of
-one document.
+one document; the document that best closes this gap then gains or loses a copy.
 
 Only DataFrame functions run, and no block grows with the data.
 """
@@ -108,6 +108,23 @@ def round_parts(units: DataFrame, out: str) -> DataFrame:
     return last
 
 
+def close_gaps(units: DataFrame) -> DataFrame:
+    """``units`` (source, place, size, part, more) with ``more`` turned for at most one per source.
+
+    It is the unit whose turn brings the words taken nearest to the sum of all parts.
+    """
+    gaps = units.groupBy("source").agg(
+        (F.max("part") * F.sum("size") - F.sum(F.col("size") * F.col("more"))).alias("gap"))
+    gaps = gaps.withColumnRenamed("source", "_source")
+    left = F.abs(F.col("gap") - F.col("size") * (1 - 2 * F.col("more")))
+    turned = (units.join(gaps, units["source"].eqNullSafe(gaps["_source"])).where(left < F.abs("gap"))
+              .groupBy("source").agg(F.min(F.struct(left.alias("left"), "place"))["place"].alias("place"))
+              .select("place", F.lit(1).alias("turn")))
+    return (units.join(turned, "place", "left")
+            .withColumn("more", F.when(F.col("turn") == 1, 1 - F.col("more")).otherwise(F.col("more")))
+            .drop("turn"))
+
+
 def mix_sources(docs: DataFrame, weights=WEIGHTS, share: float = SHARE,
                 most: float = MOST_COPIES) -> DataFrame:
     """``docs`` with source_size, target and copies (how often the mix takes the document).
@@ -134,7 +151,9 @@ def mix_sources(docs: DataFrame, weights=WEIGHTS, share: float = SHARE,
     order = [F.col("source"), F.desc("size"), F.col("draw"), F.col("doc_id"), F.col("_row")]
     units = materialize(rank_rows(units, order, "place"), f"{out}/units")
     more = round_parts(units.select("source", "place", "size", "part", "draw"), out)
-    chosen = units.select("_row", "place").join(more.where("more = 1"), "place").select("_row", "more")
+    rounded = materialize(units.select("_row", "source", "place", "size", "part").join(more, "place"),
+                          f"{out}/rounded")
+    chosen = close_gaps(rounded).where("more = 1").select("_row", "more")
     return (docs.join(rates, same).join(chosen, "_row", "left")
             .withColumn("copies", (whole + F.coalesce("more", F.lit(0))).cast("int"))
             .drop("_row", "_source", "_wanted", "more"))
