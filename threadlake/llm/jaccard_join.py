@@ -45,11 +45,12 @@ def shingles(text: str, words: int = WORDS) -> np.ndarray:
     return np.unique(runs)
 
 
-def runs_needed(least: float, recall: float) -> int:
-    """Runs after which a pair of similarity ``least`` has met with probability ``recall``."""
-    shared = 2 / (1 + least)  # expected common choices: |x & y| / (least |x|)
-    once = 1 - math.exp(-shared)
-    twice = 1 - math.exp(-shared * once)
+def runs_needed(recall: float) -> int:
+    """Runs after which a pair at the threshold has met with probability ``recall``."""
+    # Common choices expected: |x & y| / (least * the larger set), which is 1 or more for any
+    # similar pair, and exactly 1 where one set holds the other.
+    once = 1 - math.exp(-1)
+    twice = 1 - math.exp(-once)
     return math.ceil(math.log(1 - recall) / math.log(1 - twice))
 
 
@@ -92,7 +93,7 @@ def near_texts(docs: DataFrame, words: int = WORDS, least: float = LEAST,
     each group.  Null texts and texts without words are groups of their own.  Repeated rows are
     copies of each other.  All rows and columns are returned.
     """
-    runs = runs_needed(least, recall)
+    runs = runs_needed(recall)
 
     @F.arrow_udf("item array<int>, kind string, paths array<struct<key:long, deeper:array<long>>>")
     def prepare(texts: pa.Array) -> pa.Array:
