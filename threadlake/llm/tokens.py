@@ -19,9 +19,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Words a worker remembers (about 150 bytes each) before it starts afresh.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 350_000
 # Characters of text encoded at a time; a longer text is encoded alone.
-SLICE_CHARS = 3_000_000
+SLICE_CHARS = 2_000_000
 _encoders: dict[str, "TextEncoder"] = {}
 
 
@@ -111,3 +111,5 @@ def text_slices(batch: pa.RecordBatch, column: str = "text"):
         held += size
     if start < len(sizes):
         yield batch.slice(start)
+    # A worker lives on after its task; it gives back what the batch needed.
+    pa.default_memory_pool().release_unused()
