@@ -1,16 +1,12 @@
 """Reply trees and the author reply graph: depth, components and rank.
 
 All three are iterative.  Each round is a join and an aggregate over the current
-state; the state is checkpointed to the shared folder so lineage stays one round
-deep and a lost executor only recomputes the current round.  The state is
-hash-partitioned on its key before it is checkpointed, and Spark keeps that
-partitioning, so each round shuffles only the side that changed.
+state; the state is checkpointed to the shared folder so lineage stays a few rounds
+deep and a lost executor only recomputes those.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,37 +39,34 @@ def comment_depth(comments: DataFrame) -> DataFrame:
     Pointer jumping: every unresolved comment points at an ancestor ``hops``
     levels up; each round it adopts its target's pointer (doubling the jump) or
     its target's answer.  A chain of length L resolves in about log2(L) rounds.
-    A round that resolves nothing (or log2(n) + 2 rounds) ends the loop: what is
-    still open lies on or behind a cycle.
+    A round that resolves nothing ends the loop: what is still open lies on or
+    behind a cycle.
     Chains that reach a missing comment, or a parent that is neither a post nor
     a comment, resolve to null.
 
     Only the rows that changed are written each round: the still-open rows and
-    the ones resolved in that round (kept as separate checkpointed pieces).  Once
-    ordinary chains have resolved, later rounds touch only the few comments
-    around cycles.
+    the ones resolved in that round (kept as separate checkpointed pieces).  Open
+    rows look up only comments that have replies, since pointers never lead to others.
     """
     shared_dir(comments.sparkSession)
     parts = _partitions(comments)
     first = first_wins_nonnull(comments.select("seq", "id", "parent_id"), "id", "seq")
+    answered = (comments.select(t1_target("parent_id").alias("id")).where(F.col("id").isNotNull())
+                .distinct().withColumn("has_replies", F.lit(True)))
     p = F.col("parent_id")
-    start = _freeze(first.select(
-        "id",
+    start = _freeze(first.join(answered, "id", "left").select(
+        "id", F.coalesce("has_replies", F.lit(False)).alias("has_replies"),
         F.when(p.startswith("t3_"), DONE).when(p.startswith("t1_"), OPEN)
         .otherwise(BROKEN).alias("status"),
         t1_target("parent_id").alias("nxt"),
         F.when(p.startswith("t1_"), 1).when(p.startswith("t3_"), 0).cast("long").alias("hops"),
         F.when(p.startswith("t3_"), p).alias("root")), "id", parts)
-    total = start.count()
-    max_rounds = int(math.ceil(math.log2(max(total, 2)))) + 2
     resolved = [start.where(F.col("status") != OPEN)]
     opened = start.where(F.col("status") == OPEN)
-    for _ in range(max_rounds):
-        if opened.limit(1).count() == 0:
-            break
-        targets = _union_all(resolved + [opened]).alias("t")
+    while opened.limit(1).count():
+        targets = _union_all(resolved + [opened]).where("has_replies").alias("t")
         stepped = opened.alias("a").join(targets, F.col("a.nxt") == F.col("t.id"), "left").select(
-            F.col("a.id").alias("id"),
+            F.col("a.id").alias("id"), F.col("a.has_replies").alias("has_replies"),
             F.when(F.col("t.id").isNull(), BROKEN).otherwise(F.col("t.status")).alias("status"),
             F.when(F.col("t.status") == OPEN, F.col("t.nxt")).alias("nxt"),
             F.when(F.col("t.status").isin(OPEN, DONE), F.col("a.hops") + F.col("t.hops"))
@@ -251,6 +244,8 @@ def author_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
         dangling_mass = stats["d"] or 0.0
         if stats["delta"] < tol:
             break
+    else:
+        raise RuntimeError(f"author ranks still change by {stats['delta']} after {max_iter} iterations")
     result = state.select(F.col("node").alias("author"), "rank").checkpoint(eager=True)
     if cached is not None:
         cached.unpersist()

@@ -90,16 +90,23 @@ def normal_body(body):
 
 
 def duplicate_body_spam(comments: DataFrame, min_chars: int = 20, min_ids: int = 3) -> DataFrame:
-    """author, body_norm, comments (distinct ids), communities for texts reused by an author."""
-    rows = (comments.where(is_active_author() & F.col("id").isNotNull() & F.col("body").isNotNull()
-                           & ~F.col("body").isin(DELETED, REMOVED))
-            .select("author", normal_body(F.col("body")).alias("body_norm"), "id", "subreddit")
-            .where(F.length("body_norm") >= min_chars)
-            .distinct())
-    return (rows.groupBy("author", "body_norm")
-            .agg(F.countDistinct("id").alias("comments"),
-                 F.countDistinct("subreddit").alias("communities"))
-            .where(F.col("comments") >= min_ids))
+    """author, body_norm, comments (distinct ids), communities for texts reused by an author.
+
+    Texts are counted by their digest; only the reused ones are fetched afterwards.
+    """
+    texts = (comments.where(is_active_author() & F.col("id").isNotNull() & F.col("body").isNotNull()
+                            & ~F.col("body").isin(DELETED, REMOVED))
+             .select("author", normal_body(F.col("body")).alias("body_norm"), "id", "subreddit")
+             .where(F.length("body_norm") >= min_chars)
+             .withColumn("digest", F.sha2("body_norm", 256)))
+    reused = (texts.groupBy("author", "digest")
+              .agg(F.countDistinct("id").alias("comments"),
+                   F.countDistinct("subreddit").alias("communities"))
+              .where(F.col("comments") >= min_ids))
+    return (texts.select("author", "digest", "body_norm").join(reused, ["author", "digest"])
+            .groupBy("author", "digest", "comments", "communities")
+            .agg(F.any_value("body_norm").alias("body_norm"))
+            .select("author", "body_norm", "comments", "communities"))
 
 
 _WS_SQL = ("[\\x{0009}-\\x{000d}\\x{0020}\\x{0085}\\x{00a0}\\x{1680}\\x{2000}-\\x{200a}"
