@@ -7,9 +7,10 @@ by its smoothed count in the whole training text:
 
     P(word | before) = P(class | before) * (count + 1) / (sum of count + 1 over the class + 1)
 
-The counts cover every training document.  The network is trained with numpy by truncated
-back-propagation on a random sample of about SAMPLE_DOCS documents.  Documents are scored
-in windows, and the network's state carries over from one window to the next.
+The counts and the network cover every training document.  The documents are dealt to ROUNDS
+rounds.  In each round tasks of about TASK_WORDS words train copies of the network by
+truncated back-propagation, and the next round starts from the mean of the copies.  Documents
+are scored in windows, and the network's state carries over from one window to the next.
 
 The COMMON commonest words' counts go to every task, which bounds their size; the counts
 of all other words are joined.
@@ -37,7 +38,13 @@ CLASSES = OWN + ENDINGS + 1
 END = CLASSES - 1
 HIDDEN = 32
 WINDOW = 32
-SAMPLE_DOCS = 1_500
+ROUNDS = 8
+TASK_WORDS = 500_000
+# Documents side by side in one step of training.
+STREAMS = 64
+# A corpus of fewer words is gone over several times, at most MOST_PASSES.
+ENOUGH_WORDS = 4_000_000
+MOST_PASSES = 8
 COMMON = 400_000
 # The end of a document is counted under the hash of no word.
 _END_WORD = int(pd.util.hash_array(np.array([""], dtype=object), categorize=False).view(np.int64)[0])
@@ -77,6 +84,10 @@ def count_words(docs: DataFrame) -> DataFrame:
             .groupBy("word", "ending").agg(F.sum("n").alias("n")))
 
 
+_SHAPES = ((CLASSES, 3 * HIDDEN), (HIDDEN, 3 * HIDDEN), (HIDDEN, CLASSES), (CLASSES,))
+_ENDS = np.cumsum([int(np.prod(shape)) for shape in _SHAPES])
+
+
 @dataclass
 class Network:
     """Gated recurrent unit over word classes; gates are update, reset, new state."""
@@ -86,11 +97,9 @@ class Network:
     bias: np.ndarray
 
     @classmethod
-    def random(cls, seed: int = 3) -> "Network":
-        rng = np.random.default_rng(seed)
-        make = lambda *shape: (rng.standard_normal(shape) * 0.15).astype(np.float32)
-        return cls(make(CLASSES, 3 * HIDDEN), make(HIDDEN, 3 * HIDDEN), make(HIDDEN, CLASSES),
-                   np.zeros(CLASSES, np.float32))
+    def over(cls, flat: np.ndarray) -> "Network":
+        """The network whose weights lie one after another in ``flat``, without a copy."""
+        return cls(*(part.reshape(shape) for part, shape in zip(np.split(flat, _ENDS[:-1]), _SHAPES)))
 
     def step(self, state: np.ndarray, word: np.ndarray):
         given, inner = self.inputs[word], state @ self.inner
@@ -99,53 +108,84 @@ class Network:
         new = np.tanh(given[:, 2 * HIDDEN:] + reset * inner[:, 2 * HIDDEN:])
         return new + update * (state - new), (state, update, reset, new, inner[:, 2 * HIDDEN:])
 
-    def log_classes(self, states: np.ndarray) -> np.ndarray:
-        raw = states @ self.output + self.bias
-        raw -= raw.max(axis=1, keepdims=True)
-        return raw - np.log(np.exp(raw).sum(axis=1, keepdims=True))
-
-
-def train(streams: np.ndarray, passes: int = 2, rate: float = 0.004) -> Network:
-    """Fit to class numbers, one stream of documents in each row, by truncated back-propagation."""
-    net = Network.random()
-    params = [net.inputs, net.inner, net.output, net.bias]
-    mean, square = [np.zeros_like(p) for p in params], [np.zeros_like(p) for p in params]
-    rounds = 0
-    for _ in range(passes):
-        state = np.zeros((len(streams), HIDDEN), np.float32)
-        for at in range(0, streams.shape[1] - 1, WINDOW):
-            words = streams[:, at:at + WINDOW + 1]
-            kept, states = [], []
-            for t in range(words.shape[1] - 1):
-                fresh = words[:, t] == END  # a new document starts from nothing
-                state, memory = net.step(np.where(fresh[:, None], np.float32(0), state), words[:, t])
-                kept.append((fresh, memory))
-                states.append(state)
-            outer = np.concatenate(states)
-            wanted = words[:, 1:].T.ravel()
-            error = np.exp(net.log_classes(outer))
-            error[np.arange(len(wanted)), wanted] -= 1
-            error /= len(wanted)
-            slopes = [np.zeros_like(p) for p in params]
-            slopes[2], slopes[3] = outer.T @ error, error.sum(axis=0)
-            back = (error @ net.output.T).reshape(len(states), len(streams), HIDDEN)
-            carried = np.zeros_like(state)
-            for t in range(len(states) - 1, -1, -1):
-                fresh, (before, update, reset, new, inner) = kept[t]
-                here = back[t] + carried
-                to_new = here * (1 - update) * (1 - new * new)
-                to_update = here * (before - new) * update * (1 - update)
-                to_reset = to_new * inner * reset * (1 - reset)
-                through = np.concatenate([to_update, to_reset, to_new * reset], axis=1)
-                np.add.at(slopes[0], words[:, t], np.concatenate([to_update, to_reset, to_new], axis=1))
-                slopes[1] += before.T @ through
-                carried = np.where(fresh[:, None], 0, here * update + through @ net.inner.T)
-            rounds += 1
-            for p, slope, m, s in zip(params, slopes, mean, square):
-                m += 0.1 * (slope - m)
-                s += 0.01 * (slope * slope - s)
-                p -= rate * (m / (1 - 0.9 ** rounds)) / (np.sqrt(s / (1 - 0.99 ** rounds)) + 1e-8)
-    return net
+    def steady_bias(self) -> np.ndarray:
+        """``bias`` less a constant that keeps exponents in range: states lie between -1 and 1."""
+        most = float((np.abs(self.output).sum(axis=0) + self.bias).max())
+        return self.bias - np.float32(max(0.0, most - 80))
+
+
+def new_learner(seed: int = 3) -> np.ndarray:
+    """Rows of random weights, and the running mean and mean square of their slopes."""
+    learner = np.zeros((3, _ENDS[-1]), np.float32)
+    learner[0, :_ENDS[2]] = np.random.default_rng(seed).standard_normal(_ENDS[2]) * 0.15
+    return learner
+
+
+def side_by_side(classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The class before each word and the word's own, in up to STREAMS rows; -1 fills the last row.
+
+    ``classes`` has documents one after another, each ending with END.
+    """
+    rows = min(STREAMS, max(1, len(classes) // 64))
+    length = -(-len(classes) // rows)
+    wanted = np.full(rows * length, -1)
+    wanted[:len(classes)] = classes
+    before = np.append(END, np.where(wanted < 0, END, wanted)[:-1])
+    return before.reshape(rows, length), wanted.reshape(rows, length)
+
+
+def train(learner: np.ndarray, steps: int, classes: np.ndarray, rate: float = 0.004) -> int:
+    """Fit ``learner`` in place to every word of ``classes``; the steps made so far in all."""
+    net = Network.over(learner[0])
+    slopes_flat = np.zeros_like(learner[0])
+    slopes = Network.over(slopes_flat)
+    before_all, wanted_all = side_by_side(classes)
+    state = np.zeros((len(before_all), HIDDEN), np.float32)
+    for at in range(0, before_all.shape[1], WINDOW):
+        words = before_all[:, at:at + WINDOW].T
+        wanted = wanted_all[:, at:at + WINDOW].T.ravel()
+        kept, states = [], []
+        for word in words:
+            going = (word != END)[:, None].astype(np.float32)  # a new document starts from nothing
+            state, memory = net.step(state * going, word)
+            kept.append((going, memory))
+            states.append(state)
+        outer = np.concatenate(states)
+        bias, back = net.steady_bias(), np.empty_like(outer)
+        slopes_flat[:] = 0
+        share = np.float32(1 / max(1, (wanted >= 0).sum()))
+        for k in range(0, len(wanted), 512):  # small enough to stay in the processor's cache
+            some, right = outer[k:k + 512], wanted[k:k + 512]
+            error = some @ net.output
+            error += bias
+            np.exp(error, out=error)
+            error *= (share * (right >= 0) / error.sum(axis=1))[:, None]
+            error[np.arange(len(right)), right] -= share * (right >= 0)
+            slopes.output[:] += some.T @ error
+            slopes.bias[:] += error.sum(axis=0)
+            np.matmul(error, net.output.T, out=back[k:k + 512])
+        back = back.reshape(len(states), len(state), HIDDEN)
+        carried, given = np.zeros_like(state), np.empty((len(states), len(state), 3 * HIDDEN), np.float32)
+        for t in range(len(states) - 1, -1, -1):
+            going, (before, update, reset, new, inner) = kept[t]
+            here = back[t] + carried
+            to_new = here * (1 - update) * (1 - new * new)
+            to_update = here * (before - new) * update * (1 - update)
+            to_reset = to_new * inner * reset * (1 - reset)
+            through = np.concatenate([to_update, to_reset, to_new * reset], axis=1)
+            given[t, :, :2 * HIDDEN], given[t, :, 2 * HIDDEN:] = through[:, :2 * HIDDEN], to_new
+            slopes.inner[:] += before.T @ through
+            carried = (here * update + through @ net.inner.T) * going
+        order = np.argsort(words.ravel(), kind="stable")
+        met, first = np.unique(words.ravel()[order], return_index=True)
+        slopes.inputs[met] = np.add.reduceat(given.reshape(-1, 3 * HIDDEN)[order], first, axis=0)
+        steps += 1
+        weights, mean, square = learner
+        mean += np.float32(0.1) * (slopes_flat - mean)
+        square += np.float32(0.01) * (slopes_flat * slopes_flat - square)
+        weights -= np.float32(rate / (1 - 0.9 ** steps)) * mean / (
+            np.sqrt(square / np.float32(1 - 0.99 ** steps)) + np.float32(1e-8))
+    return steps
 
 
 def score_classes(net: Network, classes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -156,9 +196,7 @@ def score_classes(net: Network, classes: np.ndarray, sizes: np.ndarray) -> np.nd
     order = np.argsort(-sizes, kind="stable")
     first, left = (np.cumsum(sizes) - sizes)[order], sizes[order]
     out = np.zeros(len(sizes))
-    # States lie between -1 and 1, which bounds the exponents; a constant shift keeps them in range.
-    most = float((np.abs(net.output).sum(axis=0) + net.bias).max())
-    bias = net.bias - np.float32(max(0.0, most - 80))
+    bias = net.steady_bias()
     state, word = np.zeros((len(sizes), HIDDEN), np.float32), np.full(len(sizes), END)
     for at in range(0, int(left[0]) if len(left) else 0, WINDOW):
         states, rows, wanted = [], [], []
@@ -225,19 +263,82 @@ def _word_table(counts: DataFrame) -> WordTable:
     return WordTable(words, n, kind, totals)
 
 
-def _streams(docs: DataFrame, table: WordTable, seed: int = 23) -> np.ndarray:
-    """Classes of a random sample of documents, in 64 rows of equal length."""
-    def classes(texts: pa.Array) -> pa.Array:
-        kinds, _, _, sizes = table.look_up(texts)
-        return pa.array([k.astype("<u2").tobytes() for k in np.split(kinds, np.cumsum(sizes)[:-1])], pa.binary())
+_COPY = "learner binary, steps long, words long"
+
+
+def _copy_row(learner: np.ndarray, steps: int, words: int) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict({
+        "learner": pa.array([learner.astype(np.float32).tobytes()], pa.binary()),
+        "steps": pa.array([steps], pa.int64()), "words": pa.array([words], pa.int64())})
 
-    total = docs.count()
-    sample = docs.where(F.rand(seed) < SAMPLE_DOCS / max(total, 1)).select(
-        F.arrow_udf(classes, "binary")("text").alias("classes")).collect()
-    joined = np.frombuffer(b"".join(sorted(bytes(r["classes"]) for r in sample)), "<u2").astype(np.int64)
-    joined = np.append(END, joined)
-    rows = min(64, max(1, len(joined) // 64))
-    return joined[:len(joined) // rows * rows].reshape(rows, -1)
+
+def _trainer(learner: np.ndarray, steps: int, passes: int):
+    def run(batches):
+        mine, made, words = learner.copy(), steps, 0
+        held, size = [], 0
+
+        def learn():
+            nonlocal made
+            classes = np.frombuffer(b"".join(held), np.uint8).astype(np.int64)
+            for _ in range(passes):
+                made = train(mine, made, classes)
+
+        for batch in batches:
+            for document in batch.column("classes"):
+                held.append(document.as_py())
+                size += len(held[-1])
+                if size >= 2 * TASK_WORDS:
+                    learn()
+                    words, held, size = words + size, [], 0
+        if held:
+            learn()
+        if words + size:
+            yield _copy_row(mine, made, words + size)
+    return run
+
+
+def _mean(rows) -> tuple[np.ndarray, int, int]:
+    """The mean of learners by the words they saw, the most steps one made, and all words."""
+    total, steps, words = np.zeros(3 * _ENDS[-1]), 0, 0
+    for row in rows:
+        total += np.frombuffer(row["learner"], np.float32) * float(row["words"])
+        steps, words = max(steps, row["steps"]), words + row["words"]
+    return (total / max(words, 1)).astype(np.float32).reshape(3, -1), steps, words
+
+
+def _merge(batches):
+    learner, steps, words = _mean(row for batch in batches for row in batch.to_pylist())
+    if words:
+        yield _copy_row(learner, steps, words)
+
+
+def train_network(docs: DataFrame, table: WordTable, tokens: int, out: str, seed: int = 23) -> Network:
+    """The network after every document of ``docs`` (``tokens`` words and ends) was learned from."""
+    def coded(texts: pa.Array) -> pa.Array:
+        found = []
+        for part in text_slices(pa.RecordBatch.from_arrays([texts], ["text"])):
+            kinds, _, _, sizes = table.look_up(part.column("text"))
+            found += [k.tobytes() for k in np.split(kinds.astype(np.uint8), np.cumsum(sizes)[:-1])]
+        return pa.array(found, pa.binary())
+
+    rounds = min(ROUNDS, -(-tokens // TASK_WORDS))
+    passes = min(MOST_PASSES, -(-ENOUGH_WORDS // max(tokens, 1)))
+    learner, steps = new_learner(), 0
+    if rounds:
+        rows = materialize(docs.select(F.arrow_udf(coded, "binary")("text").alias("classes"),
+                                       F.floor(F.rand(seed) * rounds).alias("round"),
+                                       F.rand(seed + 1).alias("place")), f"{out}/classes")
+    for k in range(rounds):
+        tasks = -(-tokens // (rounds * TASK_WORDS))
+        copies = (rows.where(F.col("round") == k).select("place", "classes").repartition(tasks)
+                  .sortWithinPartitions("place").select("classes")
+                  .mapInArrow(_trainer(learner, steps, passes), _COPY))
+        if tasks > 32:  # the driver gets few learners however many tasks there are
+            copies = copies.repartition(int(tasks ** 0.5)).mapInArrow(_merge, _COPY)
+        found, made, words = _mean(copies.collect())
+        if words:
+            learner, steps = found, made
+    return Network.over(learner[0])
 
 
 def score_documents(docs: DataFrame, held_out) -> DataFrame:
@@ -254,7 +355,7 @@ def score_documents(docs: DataFrame, held_out) -> DataFrame:
     seen = counts.agg(F.sum("n").alias("tokens"), F.count(F.lit(1)).alias("words")).first()
     tokens, words = seen["tokens"] or 0, seen["words"]
     table = _word_table(counts)
-    net = train(_streams(training, table))
+    net = train_network(training, table, tokens, out)
     log_totals = np.log10(table.totals)
 
     def score(texts: pa.Array) -> pa.Array:
