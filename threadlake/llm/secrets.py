@@ -2,7 +2,8 @@
 
 Four kinds of span are found in whole texts: ``assign`` (a value given to a password,
 secret, token or key), ``access`` (access key ids), ``hex`` (long hexadecimal strings) and
-candidates for ``token`` (other long strings of mixed letters and digits).  Candidates'
+candidates for ``token`` (other long strings that look random).  Random strings change
+between lower case, capitals and digits far more often than words, paths and urls do.  Candidates'
 hashes are counted over the whole collection by distinct repositories and owners.  A
 value in the hands of COPIED_OWNERS owners or more is a widely copied example; any other
 looks live.  Only live-looking ``token`` candidates are reported; the other kinds always.
@@ -29,8 +30,18 @@ _ASSIGN = re.compile(r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*
 # A run of the class is matched whole, so the least length can stand in the pattern.
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-_TOKEN = re.compile(r"[A-Za-z0-9_-]{24,}")
-_LEAST_BITS = 3.5
+_TOKEN = re.compile(r"[A-Za-z0-9+/_-]{24,}={0,2}")
+_PART = re.compile(r"[A-Za-z0-9_-]{24,}")
+# Folders around a token in a path: words or numbers.
+_FOLDERS = re.compile(r"(?:/*(?:[A-Za-z][a-z]+|[A-Z]{2,}|[0-9]{2,})/+)*")
+_FOLDERS_AFTER = re.compile(r"(?:/+(?:[A-Za-z][a-z]+|[A-Z]{2,}|[0-9]{2,}))+/?$")
+# A change of kind between neighbours; a capital may start a word.
+_CHANGE = re.compile(r"(?<=[a-z])[A-Z0-9]|(?<=[A-Z])[0-9]|(?<=[0-9])[A-Za-z]")
+_DIGIT_CHANGE = re.compile(r"(?<=[A-Za-z])[0-9]|(?<=[0-9])[A-Za-z]")
+# For each letter or digit: of any kind, and to or from digits.
+_LEAST_CHANGES, _LEAST_DIGIT_CHANGES = 0.2, 0.12
+# Of the bits a character could have in a string of that length.
+_LEAST_BITS = 0.65
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.int32()),
                              ("value", pa.string())]))
 
@@ -38,7 +49,25 @@ _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind"
 def _random_looking(text: str) -> bool:
     counts = Counter(text)
     bits = -sum(n / len(text) * math.log2(n / len(text)) for n in counts.values())
-    return bits >= _LEAST_BITS and sum(map(str.isdigit, text)) >= 4 and any(map(str.isalpha, text))
+    known = sum(map(str.isalnum, text))
+    return (bits >= _LEAST_BITS * math.log2(min(len(text), 32))
+            and (len(_CHANGE.findall(text)) >= _LEAST_CHANGES * known
+                 or len(_DIGIT_CHANGE.findall(text)) >= _LEAST_DIGIT_CHANGES * known))
+
+
+def _tokens(text: str, start: int, end: int):
+    """Places of random-looking strings in a run of token characters: the run less folders, or its parts."""
+    first = _FOLDERS.match(text, start, end).end()
+    after = _FOLDERS_AFTER.search(text[first:end])
+    last = first + after.start() if after else end
+    if last - first < 24:  # words at the edges of a token are its own
+        first, last = start, end
+    if _random_looking(text[first:last]):
+        yield first, last
+        return
+    for part in _PART.finditer(text, start, end):
+        if _random_looking(part[0]):
+            yield part.span()
 
 
 def find_spans(text: str) -> list[tuple[int, int, int, str]]:
@@ -51,8 +80,8 @@ def find_spans(text: str) -> list[tuple[int, int, int, str]]:
         # ``end`` is where the furthest of the spans that start before this one's end stops.
         while at < len(taken) and taken[at][0] < m.end():
             end, at = max(end, taken[at][1]), at + 1
-        if end <= m.start() and _random_looking(m[0]):
-            spans.append((*m.span(), 3, m[0]))
+        if end <= m.start():
+            spans += [(a, b, 3, text[a:b]) for a, b in _tokens(text, *m.span())]
     return sorted(spans, key=lambda s: (s[0], s[2]))
 
 
