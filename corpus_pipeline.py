@@ -24,8 +24,14 @@ from threadlake.sources.tables import read_table
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents in some language; a null ``lang`` becomes the predicted one."""
-    found = language_id.predict_languages(docs, language_id.fit_languages(docs))
+    """Documents in some language; a null ``lang`` becomes the predicted one.
+
+    Without any labelled text there is nothing to predict from, and a null ``lang`` stays.
+    """
+    model = language_id.fit_languages(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.predict_languages(docs, model)
     return (found.where(F.col("lang_pred") != language_id.UNDETERMINED)
             .withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns))
 
