@@ -8,7 +8,7 @@ one before it kept, as a stored table, and all but the last return the same colu
 2. ``near_duplicates`` keeps one document of each group that shares most of its word 5-grams.
 3. ``secrets`` masks credentials in the texts; no document is dropped.
 4. ``mix_sources`` repeats or leaves out documents until the sources have their target sizes.
-5. ``pack_sequences`` places the documents' token ids in sequences of 2048.
+5. ``pack_sequences`` writes the documents' token ids as sequences of at most 2048.
 """
 
 from __future__ import annotations
@@ -55,9 +55,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The place of every document's pieces in sequences of at most 2048 token ids."""
-    pieces = packing.cut_documents(docs, word_vocabulary())
-    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    """Write training sequences of at most 2048 token ids; the place of every document's pieces there."""
+    path = packing.write_sequences(docs, word_vocabulary(), new_output_dir(spark, "sequences"))
+    return packing.read_pieces(spark, path)
 
 
 STAGES = [

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlake.llm.tokens import encoder, text_slices
@@ -123,10 +123,13 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, open_bins: int = OPEN_B
     ``length`` must be from 1 to ``capacity``.  Sequences are filled without gaps from
     offset 0, hold at most ``capacity`` ids, and their numbers have no further meaning.
     """
-    spark = pieces.sparkSession
-    out = new_output_dir(spark, "packing")
-    pieces = materialize(pieces, f"{out}/pieces")
-    packed = materialize(_pack_once(pieces, pieces.count(), capacity, open_bins), f"{out}/packed")
+    out = new_output_dir(pieces.sparkSession, "packing")
+    # Lengths alone are packed; everything else waits in the stored pieces.
+    pieces.withColumn("_piece", F.monotonically_increasing_id()) \
+        .write.option("compression", "zstd").parquet(f"{out}/pieces")
+    stored = pieces.sparkSession.read.parquet(f"{out}/pieces")
+    packed = materialize(_pack_once(stored.select("_piece", "length"), stored.count(), capacity, open_bins),
+                         f"{out}/packed")
     part = (packed.groupBy("_bin").agg(F.sum("length").alias("length"))
             .where(F.col("length") < capacity).withColumnRenamed("_bin", "_part"))
     part = materialize(part, f"{out}/part_filled")
@@ -134,16 +137,37 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, open_bins: int = OPEN_B
         "_part", F.col("_bin").alias("_merged"), F.col("_offset").alias("_shift"))
     merged = materialize(merged, f"{out}/merged")
     # Merged sequences get odd numbers, untouched ones even numbers.
-    return (packed.join(merged, F.col("_bin") == F.col("_part"), "left")
-            .select(*pieces.columns,
-                    F.coalesce(F.col("_merged") * 2 + 1, F.col("_bin") * 2).alias("sequence_id"),
-                    (F.col("_offset") + F.coalesce("_shift", F.lit(0))).alias("offset")))
+    places = (packed.join(merged, F.col("_bin") == F.col("_part"), "left")
+              .select("_piece", F.coalesce(F.col("_merged") * 2 + 1, F.col("_bin") * 2).alias("sequence_id"),
+                      (F.col("_offset") + F.coalesce("_shift", F.lit(0))).alias("offset")))
+    return stored.join(places, "_piece").select(*pieces.columns, "sequence_id", "offset")
 
 
 def build_sequences(packed: DataFrame) -> DataFrame:
-    """sequence_id, length and ids of each sequence, from packed pieces that carry ``ids``."""
-    joined = F.array_sort(F.collect_list(F.struct("offset", "ids")))
+    """sequence_id, length, ids and pieces of each sequence, from packed pieces that carry ``ids``.
+
+    ``pieces`` has the offset, doc_id, piece, start and length of what the sequence holds, in order.
+    """
+    parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "piece", "start", "length", "ids")))
+    place = lambda p: F.struct(*(p[k].alias(k) for k in ("offset", "doc_id", "piece", "start", "length")))
     return (packed.groupBy("sequence_id")
-            .agg(F.sum("length").alias("length"), joined.alias("_parts"))
+            .agg(F.sum("length").alias("length"), parts.alias("_parts"))
             .select("sequence_id", "length",
-                    F.aggregate("_parts", F.lit(b""), lambda a, p: F.concat(a, p["ids"])).alias("ids")))
+                    F.aggregate("_parts", F.lit(b""), lambda a, p: F.concat(a, p["ids"])).alias("ids"),
+                    F.transform("_parts", place).alias("pieces")))
+
+
+def write_sequences(docs: DataFrame, tokenizer: str, path: str) -> str:
+    """Pack all documents and write the sequences, ready for training, to the new folder ``path``."""
+    build_sequences(pack_pieces(cut_documents(docs, tokenizer))) \
+        .write.option("compression", "zstd").parquet(path)
+    return path
+
+
+def read_pieces(spark: SparkSession, path: str) -> DataFrame:
+    """Each piece's place in the written sequences and the checksum of its ids there."""
+    return (spark.read.parquet(path).select("sequence_id", "ids", F.explode("pieces").alias("p"))
+            .select("p.doc_id", "p.piece", "p.start", "p.length",
+                    F.crc32(F.substring("ids", (F.col("p.offset") * 4 + 1).cast("int"),
+                                        (F.col("p.length") * 4).cast("int"))).alias("ids_crc32"),
+                    "sequence_id", "p.offset"))

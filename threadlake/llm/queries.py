@@ -27,10 +27,10 @@ def token_id_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
-    """Pack all documents into sequences of at most 2048 ids; one row for each piece."""
-    pieces = packing.cut_documents(read_table(spark, root, "documents", ["doc_id", "text"]),
-                                   word_vocabulary())
-    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    """Write all documents as sequences of at most 2048 ids; one row for each piece, read back."""
+    path = packing.write_sequences(read_table(spark, root, "documents", ["doc_id", "text"]),
+                                   word_vocabulary(), new_output_dir(spark, "sequences"))
+    return packing.read_pieces(spark, path)
 
 
 def held_out(doc_id: str, parts: int, part: int = 2) -> F.Column:
