@@ -22,11 +22,13 @@ from pyspark.sql import functions as F
 
 GRAMS = 1 << 16
 ORDERS = 4
-# The fit uses about this many labelled texts of each language, and this many landmarks.
+# The fit uses about this many labelled texts of each language.
 SAMPLE_PER_LANGUAGE = 400
+# Landmarks in all, dealt equally to the languages; each has LEAST_LANDMARKS if it has the texts.
 LANDMARKS = 240
-# Languages learned: the most frequent labels.
-LANGUAGES = 200
+LEAST_LANDMARKS = 2
+# Tasks that compute the sampled texts' kernel values.
+FIT_TASKS = 8
 RIDGE = 1e-3
 UNDETERMINED = "und"
 _BATCH = 64
@@ -54,39 +56,45 @@ class LanguageModel:
         return present @ self.weights / size[:, None] + self.bias
 
 
-def fit_kernel(present: np.ndarray, labels: list[str]) -> LanguageModel:
-    """Fit on bit rows (texts x GRAMS, unsigned bytes) and their languages."""
-    languages = sorted(set(labels))
-    rng = np.random.default_rng(7)
-    chosen = rng.permutation(len(labels))[:LANDMARKS]
-    marks = present[chosen].astype(np.float32)
-    marks /= np.sqrt(np.maximum(marks.sum(axis=1), 1))[:, None]
-    kernel = np.concatenate([
-        block @ marks.T / np.sqrt(np.maximum(block.sum(axis=1), 1))[:, None]
-        for block in (present[k:k + _BATCH].astype(np.float32)
-                      for k in range(0, len(labels), _BATCH))]).astype(np.float64)
-    values, vectors = np.linalg.eigh(kernel[chosen])
-    sound = values > 1e-6 * values.max()
-    to_features = vectors[:, sound] / np.sqrt(values[sound])
-    features = np.column_stack([kernel @ to_features, np.ones(len(labels))])
-    wanted = np.where(np.array(labels)[:, None] == np.array(languages)[None, :], 1.0, -1.0)
-    ridge = RIDGE * len(labels) * np.eye(features.shape[1])
-    ridge[-1, -1] = 0
-    solved = np.linalg.lstsq(features.T @ features + ridge, features.T @ wanted, rcond=None)[0]
-    return LanguageModel(languages, (marks.T @ (to_features @ solved[:-1])).astype(np.float32),
-                         solved[-1].astype(np.float32))
-
+def _near(texts: list[str], marks: np.ndarray) -> np.ndarray:
+    """Kernel values of texts and landmarks; ``marks`` has a scaled row of bits for each landmark."""
+    present = np.zeros((len(texts), GRAMS), np.float32)
+    for row, text in zip(present, texts):
+        mark_grams(text, row)
+    return (present @ marks.T / np.sqrt(np.maximum(present.sum(axis=1), 1))[:, None]).astype(np.float64)
 
-def fit_languages(labelled: DataFrame, seed: int = 11) -> LanguageModel | None:
-    """Learn from ``text`` and ``lang``; rows that lack either are left out.
 
-    Only a random sample is used, equally large for each language however common it is.
-    None if no row is left.
-    """
-    rows = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
-    counts = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()
-    if not counts:
-        return None
+def _scaled(packed: np.ndarray) -> np.ndarray:
+    marks = np.unpackbits(packed, axis=1).astype(np.float32)
+    marks /= np.sqrt(np.maximum(marks.sum(axis=1), 1))[:, None]
+    return marks
+
+
+def _products(packed: np.ndarray, to_features: np.ndarray, languages: list[str]):
+    """Sums over a task's texts: features by features, and features and texts of each language."""
+    place = {lang: k for k, lang in enumerate(languages)}
+
+    def run(batches):
+        marks, width = _scaled(packed), to_features.shape[1] + 1
+        square, by_language = np.zeros((width, width)), np.zeros((len(languages), width))
+        for batch in batches:
+            for at in range(0, len(batch), _BATCH):
+                part = batch.slice(at, _BATCH)
+                near = _near(part.column("text").to_pylist(), marks)
+                features = np.column_stack([near @ to_features, np.ones(len(near))])
+                square += features.T @ features
+                np.add.at(by_language, [place[lang] for lang in part.column("lang").to_pylist()], features)
+        yield pa.RecordBatch.from_pydict({"square": pa.array([square.tobytes()], pa.binary()),
+                                          "languages": pa.array([by_language.tobytes()], pa.binary())})
+    return run
+
+
+def _landmarks(rows: DataFrame, per_language: int) -> np.ndarray:
+    """Packed bits of up to ``per_language`` distinct texts of every language, at least one of each."""
+    rows = rows.withColumn("_hash", F.xxhash64("text"))
+    # The least hash in each of a language's slots; slots are filled by chance.
+    slot = F.pmod(F.xxhash64("_hash"), F.lit(per_language))
+    chosen = rows.groupBy("lang", slot.alias("_slot")).agg(F.min("_hash").alias("_hash")).select("lang", "_hash")
 
     @F.arrow_udf("binary")
     def bits(texts: pa.Array) -> pa.Array:
@@ -97,14 +105,45 @@ def fit_languages(labelled: DataFrame, seed: int = 11) -> LanguageModel | None:
             out.append(np.packbits(row).tobytes())
         return pa.array(out, pa.binary())
 
-    rate = F.create_map(*(F.lit(x) for r in counts
-                          for x in (r["lang"], min(1.0, SAMPLE_PER_LANGUAGE / r["count"]))))
-    sample = rows.where(F.rand(seed) < rate[F.col("lang")]).select("lang", bits("text").alias("bits"))
-    sample = sorted((r["lang"], bytes(r["bits"])) for r in sample.collect())
-    if not sample:
+    # As many rows as landmarks: a small, bounded broadcast.
+    texts = (rows.join(F.broadcast(chosen), ["lang", "_hash"]).groupBy("lang", "_hash")
+             .agg(F.first("text").alias("text")))
+    found = texts.select("lang", "_hash", bits("text").alias("bits")).collect()
+    return np.stack([np.frombuffer(r["bits"], np.uint8) for r in sorted(found, key=lambda r: (r["lang"], r["_hash"]))])
+
+
+def fit_languages(labelled: DataFrame, seed: int = 11) -> LanguageModel | None:
+    """Learn every language from ``text`` and ``lang``; rows that lack either are left out.
+
+    The regression uses a random sample, equally large for each language however common it is.
+    None if no row is left.
+    """
+    rows = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
+    counts = rows.groupBy("lang").count().collect()
+    if not counts:
         return None
-    present = np.stack([np.unpackbits(np.frombuffer(b, np.uint8)) for _, b in sample])
-    return fit_kernel(present, [lang for lang, _ in sample])
+    languages = sorted(r["lang"] for r in counts)
+    packed = _landmarks(rows, max(LEAST_LANDMARKS, LANDMARKS // len(languages)))
+    marks = _scaled(packed)
+    values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
+    sound = values > 1e-6 * values.max()
+    to_features = vectors[:, sound] / np.sqrt(values[sound])
+
+    rates = labelled.sparkSession.createDataFrame(
+        [(r["lang"], min(1.0, SAMPLE_PER_LANGUAGE / r["count"])) for r in counts], "lang string, _rate double")
+    sample = (rows.withColumn("_chance", F.rand(seed)).join(F.broadcast(rates), "lang")
+              .where("_chance < _rate").select("text", "lang").repartition(FIT_TASKS))
+    sums = sample.mapInArrow(_products(packed, to_features, languages), "square binary, languages binary").collect()
+    width = to_features.shape[1] + 1
+    square = sum(np.frombuffer(r["square"]).reshape(width, width) for r in sums)
+    by_language = sum(np.frombuffer(r["languages"]).reshape(-1, width) for r in sums)
+    # One against the rest: 1 for a language's own texts and -1 for all others.
+    wanted = (2 * by_language - by_language.sum(axis=0)).T
+    ridge = RIDGE * square[-1, -1] * np.eye(width)
+    ridge[-1, -1] = 0
+    solved = np.linalg.lstsq(square + ridge, wanted, rcond=None)[0]
+    return LanguageModel(languages, (marks.T @ (to_features @ solved[:-1])).astype(np.float32),
+                         solved[-1].astype(np.float32))
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
