@@ -25,7 +25,21 @@ OPEN_BINS = 32_768
 TASK_PIECES = 50_000
 
 
-def _cutter(tokenizer: str, length: int, end_id: int):
+def _apart(ids: np.ndarray) -> bytes:
+    """The low halves of all ids and then the high ones, which are mostly zero and compress well."""
+    return ids.view("<u2").reshape(-1, 2).T.tobytes()
+
+
+def _together(ids: pa.Array, lengths: pa.Array) -> pa.Array:
+    """Whole ids of sequences whose pieces, of these lengths, have the halves apart."""
+    out = []
+    for data, sizes in zip(ids.to_pylist(), lengths.to_pylist()):
+        halves, ends = np.frombuffer(data, "<u2"), 2 * np.cumsum(sizes)
+        out.append(b"".join(part.reshape(2, -1).T.tobytes() for part in np.split(halves, ends[:-1])))
+    return pa.array(out, pa.binary())
+
+
+def _cutter(tokenizer: str, length: int, end_id: int, as_bytes=np.ndarray.tobytes):
     def cut(batches):
         for batch in batches:
             for part in text_slices(batch):
@@ -43,11 +57,14 @@ def _cutter(tokenizer: str, length: int, end_id: int):
                     "doc_id": part.column("doc_id").take(pa.array(doc)),
                     "piece": pa.array(piece, pa.int32()), "start": pa.array(start, pa.int64()),
                     "length": pa.array(size, pa.int64()),
-                    "ids": pa.array([ids[a:a + n].tobytes() for a, n in zip(at, size)],
+                    "ids": pa.array([as_bytes(ids[a:a + n]) for a, n in zip(at, size)],
                                     pa.binary())})
     return cut
 
 
+_PIECES = "doc_id long, piece int, start long, length long, ids binary"
+
+
 def cut_documents(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: int = 0) -> DataFrame:
     """doc_id, piece, start, length and ids of the pieces of every document.
 
@@ -56,9 +73,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: i
     id.  ``ids`` holds little-endian unsigned 32-bit integers.  Rows with equal or null
     doc_id are separate documents; other columns are ignored.
     """
-    return docs.select("doc_id", "text").mapInArrow(
-        _cutter(tokenizer, length, end_id),
-        "doc_id long, piece int, start long, length long, ids binary")
+    return docs.select("doc_id", "text").mapInArrow(_cutter(tokenizer, length, end_id), _PIECES)
 
 
 class Bins:
@@ -159,7 +174,9 @@ def build_sequences(packed: DataFrame) -> DataFrame:
 
 def write_sequences(docs: DataFrame, tokenizer: str, path: str) -> str:
     """Pack all documents and write the sequences, ready for training, to the new folder ``path``."""
-    build_sequences(pack_pieces(cut_documents(docs, tokenizer))) \
+    pieces = docs.select("doc_id", "text").mapInArrow(_cutter(tokenizer, 2048, 0, _apart), _PIECES)
+    whole = F.arrow_udf(_together, "binary")
+    build_sequences(pack_pieces(pieces)).withColumn("ids", whole("ids", F.col("pieces.length"))) \
         .write.option("compression", "zstd").parquet(path)
     return path
 
