@@ -6,7 +6,7 @@ candidates for ``token`` (other long strings that look random).  Random strings
 between lower case, capitals and digits far more often than words, paths and urls do.  Candidates'
 hashes are counted over the whole collection by distinct repositories and owners.  A
 value in the hands of COPIED_OWNERS owners or more is a widely copied example; any other
-looks live.  Only live-looking ``token`` candidates are reported; the other kinds always.
+looks live.  Both are reported, and ``live`` tells them apart.
 """
 
 from __future__ import annotations
@@ -114,8 +114,7 @@ def scan_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "sour
     judged = spans.join(spread, "_value").select("_row", F.struct(
         "s.start", "s.kind", "s.end", "s.value", "repositories", "owners",
         (F.col("owners") < copied_owners).alias("live")).alias("s"))
-    judged = (judged.where((F.col("s.kind") < 3) | F.col("s.live")).groupBy("_row")
-              .agg(F.array_sort(F.collect_list("s")).alias("secrets")))
+    judged = judged.groupBy("_row").agg(F.array_sort(F.collect_list("s")).alias("secrets"))
     kept = [c for c in scanned.columns if c not in ("_row", "_spans", "secrets")]
     return (scanned.join(judged, "_row", "left")
             .select(*kept, F.coalesce("secrets", F.array().cast(judged.schema["secrets"].dataType))
