@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlake.llm import (jaccard_join, language_id, mixing, near_vectors, packing, recurrent_lm,
-                            search, secrets, token_files, url_filter)
+from threadlake.llm import (byte_bpe, jaccard_join, language_id, max_sketch, merkle, mixing, near_vectors, packing,
+                            recurrent_lm, search, secrets, token_files, url_filter)
 from threadlake.session import new_output_dir
 from threadlake.sources.tables import read_table
 
@@ -106,3 +107,36 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """The ten best matches in all documents for every fiftieth one."""
     docs = read_table(spark, root, "documents", ["doc_id", "text"])
     return search.top_documents(docs, F.col("doc_id") % 50 == 0)
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The fifty documents that answer each benchmark item best, by its words."""
+    return max_sketch.rank_documents(read_table(spark, root, "documents", ["doc_id", "text"]),
+                                     read_table(spark, root, "benchmark", ["item_id", "text"]))
+
+
+def verified_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's place in the hash tree of the table, checked with its own proof.
+
+    A third of the documents are checked with their text in lower case, which the root gives away.
+    """
+    docs = read_table(spark, root, "documents", ["doc_id", "source", "lang", "n_chars", "text"])
+    tampered = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    row = ["doc_id", "source", "lang", "n_chars"]
+    leaves = docs.select(F.col("doc_id").alias("id"), F.col("lang").alias("part"),
+                         merkle.row_digest(*row, "text").alias("leaf"),
+                         F.when(tampered, merkle.row_digest(*row, lower)).alias("changed"))
+    return merkle.hash_rows(leaves).select(
+        F.col("id").alias("doc_id"), "leaf", F.col("part_root").alias("subroot"), "root",
+        F.col("proof").alias("proof_sha256"), F.col("new_root").alias("folded_root"),
+        (F.col("new_root") == F.col("root")).alias("verified"))
+
+
+def byte_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Checksums of every document's byte-level token ids, and of the text decoded from them."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    encoded = byte_bpe.encode_documents(read_table(spark, root, "documents", ["doc_id", "text"]), path)
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                          F.sha2(byte_bpe.decode_ids("ids", path), 256).alias("decoded_sha256"))
