@@ -79,13 +79,14 @@ def encode_word(word: Column, ranks: dict[bytes, int]) -> Column:
             return table[F.crc32(pair.cast("binary")) % BUCKETS][pair]
 
         def step(tokens: Column, _) -> Column:
-            found = F.transform(F.sequence(F.lit(1), F.length(tokens)),
+            found = F.transform(F.sequence(F.lit(1), F.greatest(F.lit(1), F.length(tokens) - 1)),
                                 lambda k: merged(F.substring(tokens, k, F.lit(2))))
             # The least starts with the token of the lowest rank.
             return F.transform(F.array(F.array_min(found)), lambda best: F.coalesce(
                 F.replace(tokens, F.substring(best, 2, 2), F.substring(best, 1, 1)), tokens))[0]
 
-        return F.aggregate(F.sequence(F.lit(1), F.octet_length(word)), start, step)
+        # One step less than bytes is enough.
+        return F.aggregate(F.sequence(F.lit(1), F.greatest(F.lit(1), F.octet_length(word) - 1)), start, step)
 
     # The table is bound once, however often the fold uses it.
     return F.transform(F.array(_merge_table(ranks)), fold)[0]
