@@ -76,10 +76,12 @@ def as_string(value: Column) -> Column:
 
 def as_long(value: Column) -> Column:
     """Integers, numbers truncated toward zero, and strings holding such numbers; else null."""
-    # Casting through a wide decimal truncates fractions toward zero and accepts
-    # numeric strings such as "5.0" that a direct string-to-bigint cast rejects.
-    # Booleans, objects and arrays have non-numeric text and so give null.
-    return _text(value).try_cast("decimal(38,10)").try_cast("long")
+    # A plain fraction is cut off as text, however long it is.  The wide decimal truncates numbers
+    # with an exponent.  Booleans, objects and arrays have non-numeric text and so give null.
+    text = _text(value)
+    fraction = text.contains(".") & text.rlike(r"^\s*[+-]?\d+\.\d*\s*$")
+    whole = F.when(fraction, F.substring_index(text, ".", 1)).otherwise(text)
+    return whole.try_cast("decimal(38,19)").try_cast("long")
 
 
 def as_double(value: Column) -> Column:

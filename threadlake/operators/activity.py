@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from threadlake.functions.common import (DELETED, REMOVED, is_active_author, iso_weekday,
                                          month_index, utc_date, utc_hour, utc_month)
+from threadlake.operators.words import words
 
 ACTIVE_SQL = "author IS NOT NULL AND author NOT IN ('', '[deleted]')"
 DAY_SQL = "(DATE '1970-01-01' + CAST(floor(created_utc / 86400) AS INTEGER))"
@@ -203,27 +204,17 @@ GROUP BY subreddit
 """
 
 
-def _java_literal(text: str) -> str:
-    # Backslash-escape everything that is not a letter or digit: a literal in Java regex.
-    return "".join(ch if ch.isalnum() else "\\" + ch for ch in text)
-
-
-def word_pattern(term: str) -> str:
-    """Java regex matching ``term`` (lower-cased) as a whole word of letters and digits."""
-    return (r"(?<![\p{L}\p{N}])" + _java_literal(term.lower()) + r"(?![\p{L}\p{N}])")
-
-
 def keyword_mentions(comments: DataFrame, term: str = "Ωmega") -> DataFrame:
     """month, mentions: comments whose body has ``term`` as a word, case-insensitively."""
     hits = comments.where(F.col("created_utc").isNotNull()
-                          & F.lower(F.col("body")).rlike(word_pattern(term)))
+                          & F.array_contains(words("body"), F.lower(F.lit(term))))
     return hits.groupBy(utc_month().alias("month")).agg(F.count(F.lit(1)).alias("mentions"))
 
 
 KEYWORD_MENTIONS_SQL = f"""
 SELECT {MONTH_SQL} AS month, count(*) AS mentions FROM comment_rows
 WHERE created_utc IS NOT NULL
-  AND regexp_matches(lower(body), '(^|[^\\p{{L}}\\p{{N}}])ωmega([^\\p{{L}}\\p{{N}}]|$)')
+  AND list_contains([lower(w) FOR w IN regexp_extract_all(body, '[\\p{{L}}\\p{{N}}]+')], 'ωmega')
 GROUP BY 1
 """
 

@@ -47,12 +47,16 @@ def classify_lines(dump: DataFrame, line_col: str = "line") -> DataFrame:
     if not dump.isStreaming:
         dump = spread(dump)
     cols = dump.columns
-    text = dump.select(*cols, trimmed(F.col(line_col)).alias("_text"))
-    parsed = text.select(*cols, "_text", F.try_parse_json("_text").alias("_parsed"))
+    # The parser stops after the first value and ignores what follows.  So the line is parsed as
+    # the first of two items, and is one value only if the second is the number put behind it.
+    text = dump.select(*cols, trimmed(F.col(line_col)).alias("_text")).withColumn("_end", F.xxhash64("_text"))
+    pair = F.concat(F.lit("["), "_text", F.lit(","), F.col("_end").cast("string"), F.lit("]"))
+    parsed = text.select(*cols, "_text", "_end", F.try_parse_json(pair).alias("_parsed"))
     t, v = F.col("_text"), F.col("_parsed")
-    is_object = t.startswith("{") & t.endswith("}") & v.isNotNull()
+    one_value = F.coalesce(F.try_variant_get(v, "$[1]", "long") == F.col("_end"), F.lit(False))
+    is_object = t.startswith("{") & one_value
     outcome = F.struct(
-        F.when(is_object, v).alias("record"),
+        F.when(is_object, F.variant_get(v, "$[0]", "variant")).alias("record"),
         F.when(is_object, F.lit(GOOD)).when(t == "", F.lit(BLANK)).otherwise(F.lit(BAD))
         .alias("status"))
     return parsed.select(*cols, F.inline(F.array(outcome)))
