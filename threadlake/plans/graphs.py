@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadlake.operators import graph
+from threadlake.operators import graph, transcripts
 from threadlake.session import new_output_dir
 from threadlake.sources import tables
 from threadlake.sources.sinks import materialize
@@ -49,3 +49,9 @@ def author_rank(spark: SparkSession, root: str, out: str | None = None) -> DataF
     """PageRank of authors in the directed, weighted reply graph."""
     out = out or new_output_dir(spark, "author_rank")
     return graph.author_rank(_edges(spark, root, out))
+
+
+def thread_transcripts(spark: SparkSession, root: str) -> DataFrame:
+    """Every thread's comments in reading order, each reply below its parent."""
+    return transcripts.thread_transcripts(tables.comments(
+        spark, root, ["seq", "id", "parent_id", "author", "created_utc", "body"]))

@@ -69,7 +69,7 @@ def activity_summary(spark: SparkSession, root: str, out: str | None = None) ->
                                  tables.posts(spark, root, ["author"]), out)
 
 
-def _totals_name(comments_n: int, posts_n: int, users_n: int) -> str:
+def totals_name(comments_n: int, posts_n: int, users_n: int) -> str:
     return f"user_summary_{comments_n}comments_{posts_n}posts_{users_n}users.tsv"
 
 
@@ -86,7 +86,7 @@ def user_summary(spark: SparkSession, root: str, out: str | None = None) -> Data
     totals = groups.agg(F.sum("num_comments"), F.sum("num_posts"),
                         F.count_if(F.col("user").isNotNull())).first()
     summary = groups.where(F.col("user").isNotNull())
-    write_tsv(summary, f"{out}/{_totals_name(totals[0] or 0, totals[1] or 0, totals[2])}")
+    write_tsv(summary, f"{out}/{totals_name(totals[0] or 0, totals[1] or 0, totals[2])}")
     return summary
 
 
@@ -102,7 +102,7 @@ def _export_table_summary(groups: DataFrame, out: str) -> DataFrame:
     groups = materialize(groups, f"{out}/groups")
     totals = groups.agg(F.sum("comment_rows_n"), F.sum("post_rows_n"), F.count(F.lit(1))).first()
     summary = groups.drop("comment_rows_n", "post_rows_n")
-    write_tsv(summary, f"{out}/{_totals_name(totals[0] or 0, totals[1] or 0, totals[2])}")
+    write_tsv(summary, f"{out}/{totals_name(totals[0] or 0, totals[1] or 0, totals[2])}")
     return summary
 
 

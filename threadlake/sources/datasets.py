@@ -75,3 +75,46 @@ def ingest_theme(spark: SparkSession, root: str, theme: str, out: str,
         lines = read_dump(spark, path, name, f"{out}/_stage_{table}", suffix)
         write_parquet(lines, f"{out}/{table}.parquet")
     return out
+
+
+def theme_files(spark: SparkSession, root: str, suffix: str) -> dict[str, list[str]]:
+    """The raw ``<theme>_<suffix>`` files below every theme folder, plain ones and ``.zst`` ones.
+
+    A plain dump may also be a folder of part files.  Raises when a theme has both forms.
+    """
+    jvm = spark.sparkContext._jvm
+    found, themes = {"": [], ".zst": []}, set()
+    for ending, files in found.items():
+        pattern = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/*/*_{suffix}{ending}")
+        fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        for path in (status.getPath() for status in fs.globStatus(pattern) or []):
+            theme = path.getParent().getName()
+            if path.getName() != f"{theme}_{suffix}{ending}":
+                continue
+            if theme in themes:
+                raise ValueError(f"{theme} has its {suffix} both plain and compressed")
+            themes.add(theme)
+            files.append(path.toString())
+    return found
+
+
+# A line's place in its theme's dump.
+PLACE = ("_file", "_block", "_pos")
+
+
+def read_themes(spark: SparkSession, root: str, suffix: str, stage: str) -> DataFrame:
+    """theme, line and PLACE of every raw line of this kind below all theme folders, in one scan."""
+    files = theme_files(spark, root, suffix)
+    lines = spark.createDataFrame([], "line string, _file string, _block long, _pos long")
+    if files[""]:
+        plain = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(files[""])
+        # File paths are encoded as in a url, but for the plus sign.
+        path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+        lines = lines.unionByName(plain.select(
+            F.col("value").alias("line"), path.alias("_file"), F.col("_metadata.file_block_start").alias("_block"),
+            F.monotonically_increasing_id().alias("_pos")))
+    if files[".zst"]:
+        packed = compressed.read_zstd_lines(spark, files[".zst"], stage)
+        lines = lines.unionByName(packed.select("line", F.col("file").alias("_file"),
+                                                F.lit(0).cast("long").alias("_block"), F.col("line_no").alias("_pos")))
+    return lines.withColumn("theme", F.regexp_extract("_file", rf"/([^/]+)/\1_{suffix}(\.zst|/[^/]+)?$", 1))
