@@ -23,6 +23,18 @@ from threadlake.sources.sinks import materialize
 from threadlake.sources.tables import read_table
 
 
+def set_aside(docs: DataFrame, *used: str) -> DataFrame:
+    """The ``used`` columns, and all others in one, where no operator's column can meet them."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in used]
+    return docs.select(*used, (F.struct(*others) if others else F.lit(0)).alias("other_columns"))
+
+
+def put_back(rows: DataFrame, docs: DataFrame, *used: str) -> DataFrame:
+    """Rows that came from :func:`set_aside` with the columns of ``docs`` again."""
+    return rows.select(*(F.col(c) if c in used else F.col("other_columns").getField(c).alias(c)
+                         for c in docs.columns))
+
+
 def identify_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents in some language; a null ``lang`` becomes the predicted one.
 
@@ -31,27 +43,29 @@ def identify_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataF
     model = language_id.fit_languages(docs)
     if model is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language_id.predict_languages(docs, model)
-    return (found.where(F.col("lang_pred") != language_id.UNDETERMINED)
-            .withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns))
+    found = language_id.predict_languages(set_aside(docs, "text", "lang"), model)
+    return put_back(found.where(F.col("lang_pred") != language_id.UNDETERMINED)
+                    .withColumn("lang", F.coalesce("lang", "lang_pred")), docs, "text", "lang")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group of near-duplicate texts."""
-    return jaccard_join.near_texts(docs).where("is_first").select(*docs.columns)
+    return put_back(jaccard_join.near_texts(set_aside(docs, "text")).where("is_first"), docs, "text")
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """All documents, with ``<secret>`` in place of credentials and ``n_chars`` to match."""
-    hidden = secrets.mask_secrets(secrets.scan_secrets(docs))
-    return hidden.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    used = ("doc_id", "source", "text", "n_chars")
+    hidden = secrets.mask_secrets(secrets.scan_secrets(set_aside(docs, *used)))
+    return put_back(hidden.withColumn("n_chars", F.length("text").cast("long")), docs, *used)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Each document as often as the mix takes it."""
-    mixed = mixing.mix_sources(docs.withColumn("size", mixing.word_count("text")))
-    return (mixed.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-            .select(*docs.columns))
+    used = ("doc_id", "source", "text")
+    mixed = mixing.mix_sources(set_aside(docs, *used).withColumn("size", mixing.word_count("text")))
+    return put_back(mixed.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))),
+                    docs, *used)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
