@@ -60,11 +60,27 @@ def bucket_keys(vectors: np.ndarray, tables: int = TABLES, functions: int = FUNC
     return keys.reshape(len(vectors), -1)
 
 
+# A label goes before its vector, in parts that a single-precision number holds exactly.
+_LABEL_BITS = (48, 32, 16, 0)
+
+
+def _with_label(label: str, vector: str) -> F.Column:
+    parts = (F.shiftright(F.col(label).cast("long"), bits).bitwiseAND(0xFFFF) for bits in _LABEL_BITS)
+    return F.concat(F.array(*(part.cast("float") for part in parts)), vector)
+
+
 def _cosine(least: float):
     def similar(items) -> np.ndarray:
-        x = np.stack(items).astype(np.float64)
-        x /= np.sqrt((x * x).sum(axis=1))[:, None]
-        return x @ x.T >= least
+        linked = np.zeros((len(items), len(items)), bool)
+        sizes = np.array([len(x) for x in items])
+        for size in np.unique(sizes):
+            rows = np.flatnonzero(sizes == size)
+            x = np.stack([items[k] for k in rows]).astype(np.float64)
+            labels, x = x[:, :len(_LABEL_BITS)], x[:, len(_LABEL_BITS):]
+            x = x / np.sqrt((x * x).sum(axis=1))[:, None]
+            same = (labels[:, None] == labels[None, :]).all(axis=2)
+            linked[np.ix_(rows, rows)] = (x @ x.T >= least) & same
+        return linked
     return similar
 
 
@@ -96,7 +112,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.98, tables: int = TABLES,
         for n in np.unique(lengths):
             rows = np.flatnonzero(lengths == n)
             found = bucket_keys(np.array([items[k] for k in rows], np.float64), tables, functions)
-            # The label and the length are part of the bucket.
+            # Vectors with another label or length mostly get other buckets.
             found = (found * 1_000_003 + labels[rows][:, None]) * 10_007 + n
             for k, row in zip(rows, found):
                 out[k] = np.unique(row)
@@ -104,7 +120,8 @@ def near_vectors(vectors: DataFrame, least: float = 0.98, tables: int = TABLES,
 
     out = new_output_dir(vectors.sparkSession, "near-vectors")
     distinct = materialize(distinct.withColumn("keys", keys("item", "kind.label")), f"{out}/distinct")
-    links = materialize(link_rows(distinct.select("row", "copies", "keys", "item"), _cosine(least)),
+    labelled = distinct.select("row", "copies", "keys", _with_label("kind.label", "item").alias("item"))
+    links = materialize(link_rows(labelled, _cosine(least)),
                         f"{out}/links")
     labelled = distinct.select("row", "kind", "vec_id", "copies").join(label_rows(links), "row", "left") \
         .withColumn("component", F.coalesce("component", "row"))

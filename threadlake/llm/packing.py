@@ -1,12 +1,12 @@
 """Best-fit packing of token sequences, online and in bounded space.
 
-Each task keeps at most OPEN_BINS unfinished sequences.  A bitset has one bit for every
-amount of free space that some open sequence has, so the tightest fit for a piece is the
-lowest set bit at or above its length.  When too many are open the fullest one closes.
+At most a fixed number of unfinished sequences are open.  A bitset has one bit for every amount of
+free space that some open sequence has, so the tightest fit for a piece is the lowest set bit at or
+above its length.  When too many are open the fullest one closes.
 
-Tasks pack their share of the pieces on their own.  What they leave partly filled is
-packed once more, with whole sequences as the pieces, in far fewer tasks.  Each task takes
-long pieces first, which leaves the short ones to fill the gaps.
+Documents are packed by the tasks that encode them, and a sequence is written when it closes.  Only the
+pieces of the OPEN_SEQUENCES a task still has open at its end are shuffled and packed again, long
+pieces first, which leaves the short ones to fill the gaps.
 """
 
 from __future__ import annotations
@@ -21,25 +21,13 @@ from threadlake.session import new_output_dir
 from threadlake.sources.sinks import materialize
 
 OPEN_BINS = 32_768
+# Sequences, with their ids, that stay open while documents are encoded.
+OPEN_SEQUENCES = 512
 # Pieces packed by one task.
 TASK_PIECES = 50_000
 
 
-def _apart(ids: np.ndarray) -> bytes:
-    """The low halves of all ids and then the high ones, which are mostly zero and compress well."""
-    return ids.view("<u2").reshape(-1, 2).T.tobytes()
-
-
-def _together(ids: pa.Array, lengths: pa.Array) -> pa.Array:
-    """Whole ids of sequences whose pieces, of these lengths, have the halves apart."""
-    out = []
-    for data, sizes in zip(ids.to_pylist(), lengths.to_pylist()):
-        halves, ends = np.frombuffer(data, "<u2"), 2 * np.cumsum(sizes)
-        out.append(b"".join(part.reshape(2, -1).T.tobytes() for part in np.split(halves, ends[:-1])))
-    return pa.array(out, pa.binary())
-
-
-def _cutter(tokenizer: str, length: int, end_id: int, as_bytes=np.ndarray.tobytes):
+def _cutter(tokenizer: str, length: int, end_id: int):
     def cut(batches):
         for batch in batches:
             for part in text_slices(batch):
@@ -57,7 +45,7 @@ def _cutter(tokenizer: str, length: int, end_id: int, as_bytes=np.ndarray.tobyte
                     "doc_id": part.column("doc_id").take(pa.array(doc)),
                     "piece": pa.array(piece, pa.int32()), "start": pa.array(start, pa.int64()),
                     "length": pa.array(size, pa.int64()),
-                    "ids": pa.array([as_bytes(ids[a:a + n]) for a, n in zip(at, size)],
+                    "ids": pa.array([ids[a:a + n].tobytes() for a, n in zip(at, size)],
                                     pa.binary())})
     return cut
 
@@ -77,12 +65,13 @@ def cut_documents(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: i
 
 
 class Bins:
-    """Open sequences by free space."""
+    """Open sequences by free space; ``closed`` has the numbers of those that get no more pieces."""
 
     def __init__(self, capacity: int, most: int):
         self.free = [[] for _ in range(capacity + 1)]
         self.capacity, self.most = capacity, most
         self.bits = self.open = self.made = 0
+        self.closed = []
 
     def _take(self, space: int) -> int:
         held = self.free[space]
@@ -102,12 +91,14 @@ class Bins:
             space, number = self.capacity, self.made
             self.made += 1
             if self.open >= self.most:
-                self._take((self.bits & -self.bits).bit_length() - 1)
+                self.closed.append(self._take((self.bits & -self.bits).bit_length() - 1))
         left = space - length
         if left:
             self.free[left].append(number)
             self.bits |= 1 << left
             self.open += 1
+        else:
+            self.closed.append(number)
         return number, self.capacity - space
 
 
@@ -116,6 +107,7 @@ def _packer(capacity: int, most: int):
         bins = Bins(capacity, most)
         for batch in batches:
             placed = [bins.place(n) for n in batch.column("length").to_pylist()]
+            bins.closed.clear()
             bin_, offset = zip(*placed) if placed else ((), ())
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(bin_, pa.int64()), pa.array(offset, pa.int64())],
@@ -172,13 +164,53 @@ def build_sequences(packed: DataFrame) -> DataFrame:
                     F.transform("_parts", place).alias("pieces")))
 
 
-def write_sequences(docs: DataFrame, tokenizer: str, path: str) -> str:
-    """Pack all documents and write the sequences, ready for training, to the new folder ``path``."""
-    pieces = docs.select("doc_id", "text").mapInArrow(_cutter(tokenizer, 2048, 0, _apart), _PIECES)
-    whole = F.arrow_udf(_together, "binary")
-    build_sequences(pack_pieces(pieces)).withColumn("ids", whole("ids", F.col("pieces.length"))) \
-        .write.option("compression", "zstd").parquet(path)
-    return path
+_PLACED = "offset long, doc_id long, piece int, start long, length long"
+_SEQUENCES = f"length long, ids binary, pieces array<struct<{_PLACED.replace(' ', ':').replace(',:', ',')}>>"
+
+
+def _filler(tokenizer: str, length: int, end_id: int, most: int):
+    """Encode, cut and pack; rows are closed sequences and, at the end, the single pieces of open ones."""
+    cut = _cutter(tokenizer, length, end_id)
+
+    def rows(sequences: list[list[dict]], loose: bool) -> pa.RecordBatch:
+        place = pa.struct([("offset", pa.int64()), ("doc_id", pa.int64()), ("piece", pa.int32()),
+                           ("start", pa.int64()), ("length", pa.int64())])
+        return pa.RecordBatch.from_pydict({
+            "length": pa.array([sum(p["length"] for p in held) for held in sequences], pa.int64()),
+            "ids": pa.array([b"".join(p["ids"] for p in held) for held in sequences], pa.binary()),
+            "pieces": pa.array(sequences, pa.list_(place)),
+            "loose": pa.array([loose] * len(sequences), pa.bool_())})
+
+    def fill(batches):
+        bins, held = Bins(length, most), {}
+        for batch in cut(batches):
+            for piece in batch.to_pylist():
+                number, piece["offset"] = bins.place(piece["length"])
+                held.setdefault(number, []).append(piece)
+            yield rows([held.pop(number) for number in bins.closed], False)
+            bins.closed.clear()
+        left = [piece | {"offset": 0} for pieces in held.values() for piece in pieces]
+        for at in range(0, len(left), 1000):
+            yield rows([[piece] for piece in left[at:at + 1000]], True)
+    return fill
+
+
+def write_sequences(docs: DataFrame, tokenizer: str, path: str, length: int = 2048) -> str:
+    """Pack all documents below the new folder ``path``; returns the folder of the finished sequences.
+
+    A sequence has sequence_id, length, ids and pieces, as :func:`build_sequences` describes them.
+    """
+    spark = docs.sparkSession
+    filled = docs.select("doc_id", "text").mapInArrow(_filler(tokenizer, length, 0, OPEN_SEQUENCES),
+                                                      f"{_SEQUENCES}, loose boolean")
+    (filled.select(F.monotonically_increasing_id().alias("sequence_id"), "*")
+     .write.partitionBy("loose").option("compression", "zstd").parquet(path))
+    loose = (spark.read.schema(f"sequence_id long, {_SEQUENCES}, loose boolean").parquet(path).where("loose")
+             .select("ids", F.inline("pieces")).drop("offset"))
+    # Sequences of the second packing get negative numbers.
+    (build_sequences(pack_pieces(loose, length)).withColumn("sequence_id", -1 - F.col("sequence_id"))
+     .write.mode("append").option("compression", "zstd").parquet(f"{path}/loose=false"))
+    return f"{path}/loose=false"
 
 
 def read_pieces(spark: SparkSession, path: str) -> DataFrame:
