@@ -19,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Words a worker remembers (about 150 bytes each) before it starts afresh.
-REMEMBERED_WORDS = 350_000
+REMEMBERED_WORDS = 200_000
 # Characters of text encoded at a time; a longer text is encoded alone.
 SLICE_CHARS = 2_000_000
 _encoders: dict[str, "TextEncoder"] = {}
