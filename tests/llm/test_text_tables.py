@@ -157,9 +157,10 @@ def library_encoding():
                              special_tokens={})
 
 
-@pytest.mark.parametrize("remembered", [byte_bpe.REMEMBERED_WORDS, 3])
-def test_ids_equal_the_library_and_decode_to_the_text(spark, monkeypatch, remembered):
+@pytest.mark.parametrize("remembered, sample", [(byte_bpe.REMEMBERED_WORDS, 0.05), (3, 0.0), (3, 1.0)])
+def test_ids_equal_the_library_and_decode_to_the_text(spark, monkeypatch, remembered, sample):
     monkeypatch.setattr(byte_bpe, "REMEMBERED_WORDS", remembered)
+    monkeypatch.setattr(byte_bpe, "SAMPLE_SHARE", sample)
     docs = spark.createDataFrame([(k, text, "x") for k, text in enumerate(TEXTS)],
                                  "doc_id long, text string, word string")
     found = byte_bpe.encode_documents(docs, VOCABULARY).withColumn("back", byte_bpe.decode_ids("ids", VOCABULARY))

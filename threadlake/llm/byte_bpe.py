@@ -1,7 +1,8 @@
 """Byte-level byte-pair encoding of whole texts with a vocabulary of ranked byte strings.
 
 A text is cut into words by PATTERN.  Each task numbers the distinct words it meets; Spark
-expressions encode every distinct word once, and the documents' ids are gathered by number.  A
+expressions encode every distinct word once, and the documents' ids are gathered by number.  Words
+common in a sample are encoded ahead for all tasks, which saves work and changes no result.  A
 word starts as its bytes.  Each step of a fold finds the adjacent pair whose merge has the
 lowest rank and merges it wherever it occurs, until no pair can be merged.  A literal table holds
 the merges: exactly one pair of shorter pieces makes a piece, because all lower ranks are merged
@@ -17,6 +18,7 @@ import base64
 import json
 import zlib
 from array import array
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +36,9 @@ LONG_WORD = 256
 # Distinct words a task numbers before it starts afresh.
 REMEMBERED_WORDS = 600_000
 BUCKETS = 1 << 16
+# The share of the documents that tells which words are common, and the most words encoded ahead.
+SAMPLE_SHARE = 0.05
+COMMON_WORDS = 200_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -98,26 +103,36 @@ class _Numbers(dict):
         return number
 
 
-def _number_words(batches):
-    """Rows of new words, and after them rows of documents as word numbers."""
-    words, find, round_ = _Numbers(), regex.compile(PATTERN).findall, 0
-    for batch in batches:
-        for part in text_slices(batch):
-            if len(words) > REMEMBERED_WORDS:
-                words, round_ = _Numbers(), round_ + 1
-            old = len(words)
-            numbers = [array("i", map(words.__getitem__, find(text or ""))).tobytes()
-                       for text in part.column("text").to_pylist()]
-            new = list(words)[old:]
-            docs = part.column("doc_id")
-            yield pa.RecordBatch.from_pydict({
-                "doc_id": pa.concat_arrays([pa.nulls(len(new), docs.type), docs]),
-                "round": pa.array(np.full(len(new) + len(docs), round_, np.int32)),
-                "word": pa.concat_arrays([pa.array(new, pa.string()), pa.nulls(len(docs), pa.string())]),
-                "numbers": pa.concat_arrays([pa.nulls(len(new), pa.binary()), pa.array(numbers, pa.binary())])})
-
-
-def _gatherer(ranks: dict[bytes, int]):
+def _numberer(common: list[str]):
+    """Rows of new words, and after them rows of documents as word numbers; ``common`` have the first numbers."""
+    def number(batches):
+        start = _Numbers(zip(common, range(len(common))))
+        words, find, round_ = _Numbers(start), regex.compile(PATTERN).findall, 0
+        for batch in batches:
+            for part in text_slices(batch):
+                if len(words) - len(start) > REMEMBERED_WORDS:
+                    words, round_ = _Numbers(start), round_ + 1
+                old = len(words)
+                numbers = [array("i", map(words.__getitem__, find(text or ""))).tobytes()
+                           for text in part.column("text").to_pylist()]
+                new = list(islice(words, old, None))
+                docs = part.column("doc_id")
+                yield pa.RecordBatch.from_pydict({
+                    "doc_id": pa.concat_arrays([pa.nulls(len(new), docs.type), docs]),
+                    "round": pa.array(np.full(len(new) + len(docs), round_, np.int32)),
+                    "word": pa.concat_arrays([pa.array(new, pa.string()), pa.nulls(len(docs), pa.string())]),
+                    "numbers": pa.concat_arrays([pa.nulls(len(new), pa.binary()), pa.array(numbers, pa.binary())])})
+    return number
+
+
+def _flat_ids(tokens: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all words one after another, and where each word ends."""
+    ids = np.frombuffer("".join(tokens).encode("utf-16-le"), "<u2").astype(np.int32) - 256
+    return ids, np.cumsum(np.fromiter(map(len, tokens), np.int64, len(tokens)))
+
+
+def _gatherer(ranks: dict[bytes, int], common: list[str]):
+    """Documents' ids from the rows of :func:`_numberer`; ``common`` has the tokens of its common words."""
     def long_word(word: str) -> str:
         import tiktoken
 
@@ -125,7 +140,8 @@ def _gatherer(ranks: dict[bytes, int]):
         return "".join(chr(256 + k) for k in encoding.encode_ordinary(word))
 
     def gather(batches):
-        known = {}
+        ids, ends = _flat_ids(common)
+        start, known = (ids, np.concatenate([np.zeros(1, np.int64), ends])), {}
         for batch in batches:
             is_word = pc.is_valid(batch.column("word"))
             new, docs = batch.filter(is_word), batch.filter(pc.invert(is_word))
@@ -134,15 +150,14 @@ def _gatherer(ranks: dict[bytes, int]):
                 some = new.filter(pa.array(rounds == round_))
                 tokens = [t if t is not None else long_word(w) for t, w in
                           zip(some.column("tokens").to_pylist(), some.column("word").to_pylist())]
-                ids, ends = known.get(round_, (np.zeros(0, np.int32), np.zeros(1, np.int64)))
-                more = np.frombuffer("".join(tokens).encode("utf-16-le"), "<u2").astype(np.int32) - 256
-                sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
-                known[int(round_)] = np.concatenate([ids, more]), np.concatenate([ends, ends[-1] + np.cumsum(sizes)])
+                ids, ends = known.get(round_, start)
+                more, stops = _flat_ids(tokens)
+                known[int(round_)] = np.concatenate([ids, more]), np.concatenate([ends, ends[-1] + stops])
                 known.pop(int(round_) - 2, None)
             rounds = docs.column("round").to_numpy()
             for round_ in np.unique(rounds):
                 some = docs.filter(pa.array(rounds == round_))
-                ids, ends = known.get(round_, (np.zeros(0, np.int32), np.zeros(1, np.int64)))
+                ids, ends = known.get(round_, start)
                 raw = some.column("numbers").to_pylist()
                 words = np.frombuffer(b"".join(raw), np.int32)
                 size = np.diff(ends)[words]
@@ -155,6 +170,15 @@ def _gatherer(ranks: dict[bytes, int]):
     return gather
 
 
+def common_words(docs: DataFrame, ranks: dict[bytes, int]) -> pa.Table:
+    """word and tokens of the short words found most often, and at least twice, in a sample of ``docs``."""
+    found = docs.sample(SAMPLE_SHARE, seed=7).select(
+        F.explode(F.regexp_extract_all("text", F.lit(PATTERN), F.lit(0))).alias("word"))
+    counts = found.where(F.octet_length("word") <= LONG_WORD).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    most = counts.where("n > 1").orderBy(F.desc("n"), "word").limit(COMMON_WORDS).select("word")
+    return most.repartition(16).select("word", encode_word(F.col("word"), ranks).alias("tokens")).toArrow()
+
+
 def encode_documents(docs: DataFrame, path: str) -> DataFrame:
     """doc_id and ids (an array of int) of every whole text, under the vocabulary at ``path``.
 
@@ -163,12 +187,13 @@ def encode_documents(docs: DataFrame, path: str) -> DataFrame:
     """
     ranks = read_ranks(path)
     kind = docs.schema["doc_id"].dataType.simpleString()
+    common = common_words(docs, ranks)
     rows = docs.select("doc_id", "text").mapInArrow(
-        _number_words, f"doc_id {kind}, round int, word string, numbers binary")
+        _numberer(common["word"].to_pylist()), f"doc_id {kind}, round int, word string, numbers binary")
     # All in one stage: rows keep their order from the numbering to the gathering.
     short = F.when(F.octet_length("word") <= LONG_WORD, F.col("word"))
     return rows.withColumn("tokens", encode_word(short, ranks)).mapInArrow(
-        _gatherer(ranks), f"doc_id {kind}, ids array<int>")
+        _gatherer(ranks, common["tokens"].to_pylist()), f"doc_id {kind}, ids array<int>")
 
 
 def decode_ids(ids: str | Column, path: str) -> Column:
