@@ -21,7 +21,7 @@ from threadlake.operators.graph import connected_components
 
 # Rows of a bucket that one task compares with each other or with as many others.
 BLOCK_ROWS = 512
-_COLUMNS = 1 << 14
+_COLUMNS = 1 << 12
 
 
 def shared_items(sets: list[np.ndarray]) -> np.ndarray:
