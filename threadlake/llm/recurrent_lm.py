@@ -1,16 +1,19 @@
 """Log-likelihood of whole documents under a gated recurrent language model.
 
-The output is factored by word classes.  Each of the OWN commonest words is a class; the
-others fall into ENDINGS classes by their last two characters.  A gated recurrent network
-predicts the next class from all words before it, and a word takes its share of its class
-by its smoothed count in the whole training text:
+Words become SYMBOLS symbols: each of the OWN commonest words is one, the others share ENDINGS
+symbols by their last two characters.  The output is factored by classes of MEMBERS symbols.  A
+gated recurrent network predicts the next class from all words before it, and the symbol by a
+softmax inside that class.  A word too rare to be a symbol of its own takes its share of the
+symbol by its smoothed count in the whole training text:
 
-    P(word | before) = P(class | before) * (count + 1) / (sum of count + 1 over the class + 1)
+    P(word | before) = P(class | before) * P(symbol | class, before)
+                       * (count + 1) / (sum of count + 1 over the symbol + 1)
 
 The counts and the network cover every training document.  The documents are dealt to ROUNDS
-rounds.  In each round tasks of about TASK_WORDS words train copies of the network by
-truncated back-propagation, and the next round starts from the mean of the copies.  Documents
-are scored in windows, and the network's state carries over from one window to the next.
+rounds, whatever their number, and each is learned from once.  In each round tasks of about
+TASK_WORDS words train copies of the network by truncated back-propagation, and the next round
+starts from the mean of the copies.  Documents are scored in windows, and the network's state
+carries over from one window to the next.
 
 The COMMON commonest words' counts go to every task, which bounds their size; the counts
 of all other words are joined.
@@ -32,19 +35,19 @@ from threadlake.llm.tokens import text_slices
 from threadlake.session import new_output_dir
 from threadlake.sources.sinks import materialize
 
-OWN = 127
+OWN = 383
 ENDINGS = 128
-CLASSES = OWN + ENDINGS + 1
-END = CLASSES - 1
+SYMBOLS = OWN + ENDINGS + 1
+END = SYMBOLS - 1
+MEMBERS = 32
+CLASSES = SYMBOLS // MEMBERS
 HIDDEN = 32
 WINDOW = 32
 ROUNDS = 8
 TASK_WORDS = 500_000
-# Documents side by side in one step of training.
+# Texts side by side in one step of training, of STREAM_WORDS words or more each.
 STREAMS = 64
-# A corpus of fewer words is gone over several times, at most MOST_PASSES.
-ENOUGH_WORDS = 4_000_000
-MOST_PASSES = 8
+STREAM_WORDS = 4_096
 COMMON = 400_000
 # The end of a document is counted under the hash of no word.
 _END_WORD = int(pd.util.hash_array(np.array([""], dtype=object), categorize=False).view(np.int64)[0])
@@ -84,17 +87,20 @@ def count_words(docs: DataFrame) -> DataFrame:
             .groupBy("word", "ending").agg(F.sum("n").alias("n")))
 
 
-_SHAPES = ((CLASSES, 3 * HIDDEN), (HIDDEN, 3 * HIDDEN), (HIDDEN, CLASSES), (CLASSES,))
+_SHAPES = ((SYMBOLS, 3 * HIDDEN), (HIDDEN, 3 * HIDDEN), (HIDDEN, CLASSES), (CLASSES, HIDDEN, MEMBERS),
+           (CLASSES,), (CLASSES, MEMBERS))
 _ENDS = np.cumsum([int(np.prod(shape)) for shape in _SHAPES])
 
 
 @dataclass
 class Network:
-    """Gated recurrent unit over word classes; gates are update, reset, new state."""
+    """Gated recurrent unit over symbols; gates are update, reset, new state."""
     inputs: np.ndarray
     inner: np.ndarray
     output: np.ndarray
+    members: np.ndarray
     bias: np.ndarray
+    member_bias: np.ndarray
 
     @classmethod
     def over(cls, flat: np.ndarray) -> "Network":
@@ -108,38 +114,53 @@ class Network:
         new = np.tanh(given[:, 2 * HIDDEN:] + reset * inner[:, 2 * HIDDEN:])
         return new + update * (state - new), (state, update, reset, new, inner[:, 2 * HIDDEN:])
 
-    def steady_bias(self) -> np.ndarray:
-        """``bias`` less a constant that keeps exponents in range: states lie between -1 and 1."""
-        most = float((np.abs(self.output).sum(axis=0) + self.bias).max())
-        return self.bias - np.float32(max(0.0, most - 80))
+    def guess(self, states: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Unscaled logarithms for every class, and for the members of each row's class in ``kinds``.
+
+        ``kinds`` ascends; the third result says where each class starts in it.
+        """
+        edges = np.searchsorted(kinds, np.arange(CLASSES + 1))
+        classes = states @ self.output + _steady(self.output, self.bias)
+        members, bias = np.empty((len(states), MEMBERS), np.float32), _steady(self.members, self.member_bias)
+        for k in np.flatnonzero(np.diff(edges)):
+            some = slice(edges[k], edges[k + 1])
+            np.matmul(states[some], self.members[k], out=members[some])
+            members[some] += bias[k]
+        return classes, members, edges
+
+
+def _steady(weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    """``bias`` less a constant that keeps exponents in range: states lie between -1 and 1."""
+    most = (np.abs(weights).sum(axis=-2) + bias).max(axis=-1, keepdims=True)
+    return bias - np.maximum(np.float32(0), most - np.float32(80))
 
 
 def new_learner(seed: int = 3) -> np.ndarray:
     """Rows of random weights, and the running mean and mean square of their slopes."""
     learner = np.zeros((3, _ENDS[-1]), np.float32)
-    learner[0, :_ENDS[2]] = np.random.default_rng(seed).standard_normal(_ENDS[2]) * 0.15
+    learner[0, :_ENDS[3]] = np.random.default_rng(seed).standard_normal(_ENDS[3]) * 0.15
     return learner
 
 
-def side_by_side(classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The class before each word and the word's own, in up to STREAMS rows; -1 fills the last row.
+def side_by_side(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The symbol before each word and the word's own, in up to STREAMS rows; -1 fills the last row.
 
-    ``classes`` has documents one after another, each ending with END.
+    ``symbols`` has documents one after another, each ending with END.
     """
-    rows = min(STREAMS, max(1, len(classes) // 64))
-    length = -(-len(classes) // rows)
+    rows = min(STREAMS, max(1, len(symbols) // STREAM_WORDS))
+    length = -(-len(symbols) // rows)
     wanted = np.full(rows * length, -1)
-    wanted[:len(classes)] = classes
+    wanted[:len(symbols)] = symbols
     before = np.append(END, np.where(wanted < 0, END, wanted)[:-1])
     return before.reshape(rows, length), wanted.reshape(rows, length)
 
 
-def train(learner: np.ndarray, steps: int, classes: np.ndarray, rate: float = 0.004) -> int:
-    """Fit ``learner`` in place to every word of ``classes``; the steps made so far in all."""
+def train(learner: np.ndarray, steps: int, symbols: np.ndarray, rate: float = 0.015) -> int:
+    """Fit ``learner`` in place to every word of ``symbols``; the steps made so far in all."""
     net = Network.over(learner[0])
     slopes_flat = np.zeros_like(learner[0])
     slopes = Network.over(slopes_flat)
-    before_all, wanted_all = side_by_side(classes)
+    before_all, wanted_all = side_by_side(symbols)
     state = np.zeros((len(before_all), HIDDEN), np.float32)
     for at in range(0, before_all.shape[1], WINDOW):
         words = before_all[:, at:at + WINDOW].T
@@ -150,20 +171,24 @@ def train(learner: np.ndarray, steps: int, classes: np.ndarray, rate: float = 0.
             state, memory = net.step(state * going, word)
             kept.append((going, memory))
             states.append(state)
-        outer = np.concatenate(states)
-        bias, back = net.steady_bias(), np.empty_like(outer)
-        slopes_flat[:] = 0
-        share = np.float32(1 / max(1, (wanted >= 0).sum()))
-        for k in range(0, len(wanted), 512):  # small enough to stay in the processor's cache
-            some, right = outer[k:k + 512], wanted[k:k + 512]
-            error = some @ net.output
-            error += bias
+        real = wanted >= 0
+        order = np.argsort((wanted * real // MEMBERS).astype(np.uint8), kind="stable")
+        right, share = (wanted * real)[order], (real / np.float32(max(1, real.sum()))).astype(np.float32)[order]
+        outer = np.concatenate(states)[order]
+        classes, members, edges = net.guess(outer, right // MEMBERS)
+        for error, chosen in ((classes, right // MEMBERS), (members, right % MEMBERS)):
             np.exp(error, out=error)
-            error *= (share * (right >= 0) / error.sum(axis=1))[:, None]
-            error[np.arange(len(right)), right] -= share * (right >= 0)
-            slopes.output[:] += some.T @ error
-            slopes.bias[:] += error.sum(axis=0)
-            np.matmul(error, net.output.T, out=back[k:k + 512])
+            error *= (share / error.sum(axis=1))[:, None]
+            error[np.arange(len(right)), chosen] -= share
+        slopes_flat[:] = 0
+        slopes.output[:], slopes.bias[:] = outer.T @ classes, classes.sum(axis=0)
+        down = classes @ net.output.T
+        for k in np.flatnonzero(np.diff(edges)):
+            some = slice(edges[k], edges[k + 1])
+            slopes.members[k], slopes.member_bias[k] = outer[some].T @ members[some], members[some].sum(axis=0)
+            down[some] += members[some] @ net.members[k].T
+        back = np.empty_like(down)
+        back[order] = down
         back = back.reshape(len(states), len(state), HIDDEN)
         carried, given = np.zeros_like(state), np.empty((len(states), len(state), 3 * HIDDEN), np.float32)
         for t in range(len(states) - 1, -1, -1):
@@ -188,31 +213,33 @@ def train(learner: np.ndarray, steps: int, classes: np.ndarray, rate: float = 0.
     return steps
 
 
-def score_classes(net: Network, classes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Natural log-probability of each document's classes and its end, from its first word on.
+def score_symbols(net: Network, symbols: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Natural log-probability of each document's symbols and its end, from its first word on.
 
-    ``classes`` has the documents one after another, each ending with END.
+    ``symbols`` has the documents one after another, each ending with END.
     """
     order = np.argsort(-sizes, kind="stable")
     first, left = (np.cumsum(sizes) - sizes)[order], sizes[order]
     out = np.zeros(len(sizes))
-    bias = net.steady_bias()
     state, word = np.zeros((len(sizes), HIDDEN), np.float32), np.full(len(sizes), END)
     for at in range(0, int(left[0]) if len(left) else 0, WINDOW):
         states, rows, wanted = [], [], []
         for t in range(at, min(at + WINDOW, int(left[0]))):
             n = int(np.searchsorted(-left, -t, side="left"))  # documents longer than t
             state, _ = net.step(state[:n], word[:n])
-            word = classes[first[:n] + t]
+            word = symbols[first[:n] + t]
             states.append(state)
             rows.append(np.arange(n))
             wanted.append(word)
         wanted, rows, states = np.concatenate(wanted), np.concatenate(rows), np.concatenate(states)
-        for k in range(0, len(rows), 1024):
-            raw = states[k:k + 1024] @ net.output + bias
-            some = raw[np.arange(len(raw)), wanted[k:k + 1024]]
-            some = some - np.log(np.exp(raw, out=raw).sum(axis=1))
-            np.add.at(out, rows[k:k + 1024], some)
+        by_class = np.argsort((wanted // MEMBERS).astype(np.uint8), kind="stable")
+        for k in range(0, len(rows), 4096):  # small enough to stay in the processor's cache
+            some = by_class[k:k + 4096]
+            right = wanted[some]
+            classes, members, _ = net.guess(states[some], right // MEMBERS)
+            for raw, chosen in ((classes, right // MEMBERS), (members, right % MEMBERS)):
+                found = raw[np.arange(len(raw)), chosen]
+                np.add.at(out, rows[some], found - np.log(np.exp(raw, out=raw).sum(axis=1)))
     result = np.empty(len(sizes))
     result[order] = out
     return result
@@ -220,20 +247,20 @@ def score_classes(net: Network, classes: np.ndarray, sizes: np.ndarray) -> np.nd
 
 @dataclass
 class WordTable:
-    """Counts of the common words, by ascending hash, and what each class holds in all."""
+    """Counts of the common words, by ascending hash, and what each symbol holds in all."""
     words: np.ndarray
     counts: np.ndarray
-    classes: np.ndarray
+    symbols: np.ndarray
     totals: np.ndarray
 
     def look_up(self, texts: pa.Array):
-        """Class and count (-1: not common) of each word and end in order, hashes, and sizes."""
+        """Symbol and count (-1: not common) of each word and end in order, hashes, and sizes."""
         hashes, ending, codes, sizes = split_words(texts)
         count, kind = np.full(len(hashes), -1, np.int64), ending.copy()
         if len(self.words) and len(hashes):
             at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
             known = self.words[at] == hashes
-            count[known], kind[known] = self.counts[at[known]], self.classes[at[known]]
+            count[known], kind[known] = self.counts[at[known]], self.symbols[at[known]]
         ends = np.cumsum(sizes)
         ended = self.counts[self.words == _END_WORD]
         return (np.insert(kind[codes], ends, END), np.insert(count[codes], ends, ended[0] if len(ended) else 0),
@@ -253,7 +280,7 @@ def _word_table(counts: DataFrame) -> WordTable:
     kind = common["ending"].to_numpy(np.int64)
     plain = np.flatnonzero(words != _END_WORD)
     own = plain[np.lexsort((words[plain], -n[plain]))[:OWN]]
-    totals = np.ones(CLASSES)
+    totals = np.ones(SYMBOLS)
     for row in counts.groupBy("ending").agg(F.sum(F.col("n") + 1).alias("n")).collect():
         totals[row["ending"] if row["ending"] < ENDINGS else END] += row["n"]
     np.subtract.at(totals, kind[own], n[own] + 1)
@@ -272,21 +299,20 @@ def _copy_row(learner: np.ndarray, steps: int, words: int) -> pa.RecordBatch:
         "steps": pa.array([steps], pa.int64()), "words": pa.array([words], pa.int64())})
 
 
-def _trainer(learner: np.ndarray, steps: int, passes: int):
+def _trainer(learner: np.ndarray, steps: int):
     def run(batches):
         mine, made, words = learner.copy(), steps, 0
         held, size = [], 0
 
         def learn():
             nonlocal made
-            classes = np.frombuffer(b"".join(held), np.uint8).astype(np.int64)
-            for _ in range(passes):
-                made = train(mine, made, classes)
+            symbols = np.frombuffer(b"".join(held), np.uint16).astype(np.int64)
+            made = train(mine, made, symbols)
 
         for batch in batches:
-            for document in batch.column("classes"):
+            for document in batch.column("symbols"):
                 held.append(document.as_py())
-                size += len(held[-1])
+                size += len(held[-1]) // 2
                 if size >= 2 * TASK_WORDS:
                     learn()
                     words, held, size = words + size, [], 0
@@ -318,21 +344,20 @@ def train_network(docs: DataFrame, table: WordTable, tokens: int, out: str, seed
         found = []
         for part in text_slices(pa.RecordBatch.from_arrays([texts], ["text"])):
             kinds, _, _, sizes = table.look_up(part.column("text"))
-            found += [k.tobytes() for k in np.split(kinds.astype(np.uint8), np.cumsum(sizes)[:-1])]
+            found += [k.tobytes() for k in np.split(kinds.astype(np.uint16), np.cumsum(sizes)[:-1])]
         return pa.array(found, pa.binary())
 
-    rounds = min(ROUNDS, -(-tokens // TASK_WORDS))
-    passes = min(MOST_PASSES, -(-ENOUGH_WORDS // max(tokens, 1)))
+    rounds = ROUNDS if tokens else 0
     learner, steps = new_learner(), 0
     if rounds:
-        rows = materialize(docs.select(F.arrow_udf(coded, "binary")("text").alias("classes"),
+        rows = materialize(docs.select(F.arrow_udf(coded, "binary")("text").alias("symbols"),
                                        F.floor(F.rand(seed) * rounds).alias("round"),
-                                       F.rand(seed + 1).alias("place")), f"{out}/classes")
+                                       F.rand(seed + 1).alias("place")), f"{out}/symbols")
     for k in range(rounds):
         tasks = -(-tokens // (rounds * TASK_WORDS))
-        copies = (rows.where(F.col("round") == k).select("place", "classes").repartition(tasks)
-                  .sortWithinPartitions("place").select("classes")
-                  .mapInArrow(_trainer(learner, steps, passes), _COPY))
+        copies = (rows.where(F.col("round") == k).select("place", "symbols").repartition(tasks)
+                  .sortWithinPartitions("place").select("symbols")
+                  .mapInArrow(_trainer(learner, steps), _COPY))
         if tasks > 32:  # the driver gets few learners however many tasks there are
             copies = copies.repartition(int(tasks ** 0.5)).mapInArrow(_merge, _COPY)
         found, made, words = _mean(copies.collect())
@@ -367,7 +392,7 @@ def score_documents(docs: DataFrame, held_out) -> DataFrame:
             fields["n_tokens"].append(sizes)
             fields["n_known"].append(total(count > 0).astype(np.int64))
             fields["counted"].append(total(np.log10(np.maximum(count, 0) + 1)))
-            fields["modelled"].append(score_classes(net, kinds, sizes) / np.log(10) - total(log_totals[kinds]))
+            fields["modelled"].append(score_symbols(net, kinds, sizes) / np.log(10) - total(log_totals[kinds]))
             rare = count < 0
             ends = np.cumsum(total(rare).astype(np.int64))
             fields["rare"] += np.split(hashes[rare], ends[:-1])
