@@ -3,8 +3,9 @@
 A rule is a host and the start of a path.  Every url is expanded into the expressions a
 rule could have: each suffix of its host at a label's edge, with each prefix of its path.
 Only the label counts and path lengths that occur among the rules are made, so a url has
-few expressions.  They meet the rules by the first PREFIX digits of their SHA-256 digest;
-the full digest then decides, and the longest rule wins.
+few expressions.  They meet the rules by the first PREFIX digits of their SHA-256 digest
+alone; the full digests of the rules listed under that prefix then decide, and the longest
+rule wins.
 
 Urls are judged once for each distinct host and path, so a page that is linked
 everywhere is one row at the join.
@@ -56,9 +57,13 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     digests = urls.select("host", "path", F.explode(F.array_compact(F.array(*made))).alias("_e")) \
         .select("host", "path", F.sha2("_e", 256).alias("_digest")) if made else \
         urls.select("host", "path", F.lit("").alias("_digest")).limit(0)
-    short = F.substring("_digest", 1, PREFIX) == F.substring("_rule", 1, PREFIX)
-    best = F.max(F.struct(F.length("rule"), F.length("_host"), F.col("verdict"), "rule"))
-    judged = (digests.join(rules, short & (F.col("_digest") == F.col("_rule")))
+    # Equal rules are listed once, so a prefix lists more than one rule only where digests begin alike.
+    listed = (rules.groupBy("_rule").agg(F.max(F.struct("verdict", "rule", F.length("_host").alias("host"))).alias("r"))
+              .groupBy(F.substring("_rule", 1, PREFIX).alias("_prefix"))
+              .agg(F.collect_list(F.struct(F.col("_rule").alias("digest"), "r.*")).alias("_listed")))
+    best = F.max(F.struct(F.length("_r.rule"), "_r.host", "_r.verdict", "_r.rule"))
+    judged = (digests.withColumn("_prefix", F.substring("_digest", 1, PREFIX)).join(listed, "_prefix")
+              .select("host", "path", F.explode(F.filter("_listed", lambda r: r["digest"] == F.col("_digest"))).alias("_r"))
               .groupBy("host", "path").agg(best.alias("_best")))
     return (pages.join(judged, ["host", "path"], "left")
             .withColumns({"rule": F.col("_best.rule"),
