@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadlake.llm.links import label_rows, link_rows, shared_items
+from threadlake.llm.tokens import text_slices
 from threadlake.session import new_output_dir
 from threadlake.sources.sinks import materialize
 
@@ -84,6 +85,24 @@ def _jaccard(least: float):
     return similar
 
 
+_SET = pa.struct([("item", pa.list_(pa.int32())), ("kind", pa.string()), ("paths", pa.list_(
+    pa.struct([("key", pa.int64()), ("deeper", pa.list_(pa.int64()))])))])
+
+
+def _sets(texts: pa.Array, words: int, runs: int, least: float) -> pa.Array:
+    """Shingles, a name for the set of them, and chosen paths of each text."""
+    items, kinds, paths = [], [], []
+    for text in texts:
+        found = shingles(text.as_py() or "", words)
+        # Half of each hash tells the shingles of two texts apart.
+        items.append(np.unique(found.astype(np.uint32)).view(np.int32))
+        kinds.append(_fingerprint(found) if len(found) else None)
+        paths.append([{"key": _signed(a), "deeper": [_signed(x) for x in set(b)]}
+                      for a, b in chosen_paths(found, runs, least)] if len(found) else [])
+    return pa.StructArray.from_arrays([pa.array(values, field.type) for values, field in
+                                       zip((items, kinds, paths), _SET)], fields=list(_SET))
+
+
 def near_texts(docs: DataFrame, words: int = WORDS, least: float = LEAST,
                recall: float = RECALL) -> DataFrame:
     """``docs`` with ``class_id``, ``n_links`` and ``is_first``.
@@ -97,18 +116,10 @@ def near_texts(docs: DataFrame, words: int = WORDS, least: float = LEAST,
 
     @F.arrow_udf("item array<int>, kind string, paths array<struct<key:long, deeper:array<long>>>")
     def prepare(texts: pa.Array) -> pa.Array:
-        items, kinds, paths = [], [], []
-        for text in texts.to_pylist():
-            found = shingles(text or "", words)
-            # Half of each hash tells the shingles of two texts apart.
-            items.append(np.unique(found.astype(np.uint32)).view(np.int32))
-            kinds.append(_fingerprint(found) if len(found) else None)
-            paths.append([{"key": _signed(a), "deeper": [_signed(x) for x in set(b)]}
-                          for a, b in chosen_paths(found, runs, least)] if len(found) else [])
-        path = pa.list_(pa.struct([("key", pa.int64()), ("deeper", pa.list_(pa.int64()))]))
-        return pa.StructArray.from_arrays(
-            [pa.array(items, pa.list_(pa.int32())), pa.array(kinds, pa.string()), pa.array(paths, path)],
-            ["item", "kind", "paths"])
+        # A slice's sets are Arrow data before the next slice is read.
+        parts = [_sets(part.column("text"), words, runs, least)
+                 for part in text_slices(pa.RecordBatch.from_arrays([texts], ["text"]))]
+        return pa.concat_arrays(parts or [pa.array([], _SET)])
 
     out = new_output_dir(docs.sparkSession, "near-texts")
     docs = docs.drop("class_id", "n_links", "is_first")
