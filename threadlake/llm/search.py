@@ -1,6 +1,7 @@
 """Exact BM25 top-k search over an inverted index with block-max pruning.
 
-The index is cut into shards of about SHARD_DOCS documents.  A shard groups alike documents into
+The index is cut into shards of about SHARD_TERMS entries, one for each distinct word of a
+document, so a shard fits into memory however long its texts are.  A shard groups alike documents into
 blocks and knows, for every term, its largest weight in each block.  For a query these maxima
 add up to a bound on any score in the block.  Blocks are visited by falling bound until the
 bound is below the k-th best score so far; the rest cannot hold a better document.
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,8 +24,9 @@ from threadlake.session import new_output_dir
 from threadlake.sources.sinks import materialize
 
 K1, B = 1.2, 0.75
-SHARD_DOCS = 8_192
-QUERY_BLOCK = 8_192
+SHARD_TERMS = 1_500_000
+# Distinct words of the queries that meet a shard at a time.
+QUERY_TERMS = 1_000_000
 BLOCK_DOCS = 64
 _HITS = "query_id long, query_row long, doc_id long, score double"
 
@@ -48,23 +51,30 @@ def _document_counts(batches):
         yield pa.RecordBatch.from_pydict({"term": pa.array(terms, pa.int64()), "n": pa.array(n, pa.int64())})
 
 
+def _flat(lists: pa.ChunkedArray) -> np.ndarray:
+    return np.concatenate([part.flatten().to_numpy() for part in lists.chunks] or [np.zeros(0, np.int64)])
+
+
+def _lengths(lists: pa.ChunkedArray) -> np.ndarray:
+    return pc.list_value_length(lists).to_numpy()
+
+
 class Shard:
     """Weights of the documents' terms, by block, and each term's largest weight in each block."""
 
     def __init__(self, docs: pa.Table, mean: float):
         # Documents that share their most frequent word (mostly a language) stand together.
-        terms, counts = docs["terms"].to_pylist(), docs["counts"].to_pylist()
-        first = np.array([t[int(np.argmax(c))] if t else 0 for t, c in zip(terms, counts)], np.int64)
-        order = np.argsort(first, kind="stable")
-        self.ids = docs["doc_id"].take(pa.array(order)).to_pylist()
-        length = np.array([len(terms[k]) for k in order])
-        size = np.repeat(docs["size"].to_numpy()[order], length)
-        term = np.concatenate([np.array(terms[k], np.int64) for k in order] or [np.zeros(0, np.int64)])
-        count = np.concatenate([np.array(counts[k], np.float64) for k in order] or [np.zeros(0)])
+        terms, counts, length = _flat(docs["terms"]), _flat(docs["counts"]), _lengths(docs["terms"])
+        entry = np.repeat(np.arange(len(length)), length)
+        leading = np.lexsort((-counts, entry))[np.cumsum(length) - length] if len(terms) else []
+        docs = docs.take(pa.array(np.argsort(terms[leading], kind="stable"))) if len(terms) else docs.slice(0, 0)
+        self.ids = docs["doc_id"].to_pylist()
+        term, count, length = _flat(docs["terms"]), _flat(docs["counts"]), _lengths(docs["terms"])
+        size = np.repeat(docs["size"].to_numpy(), length)
         self.weight = count * (K1 + 1) / (count + K1 * (1 - B + B * size / max(mean, 1e-9)))
-        self.doc = np.repeat(np.arange(len(order)), length)
+        self.doc = np.repeat(np.arange(len(length), dtype=np.int32), length)
         self.terms, self.term = np.unique(term, return_inverse=True)
-        self.blocks = -(-len(order) // BLOCK_DOCS)
+        self.blocks = -(-len(self.ids) // BLOCK_DOCS)
         self.edges = np.searchsorted(self.doc, np.arange(self.blocks + 1) * BLOCK_DOCS)
         # The maxima as (term, block) entries, sorted by term.
         place = self.term * self.blocks + self.doc // BLOCK_DOCS
@@ -105,9 +115,10 @@ class Shard:
 def _search(k: int, mean: float):
     def search(queries: pa.Table, docs: pa.Table) -> pa.Table:
         shard, hits = Shard(docs, mean), []
-        for row, name, terms, idf in zip(*(queries[c].to_pylist() for c in ("row", "doc_id", "terms", "idf"))):
-            hits += [(name, row, shard.ids[d], s)
-                     for s, d in shard.top(np.array(terms, np.int64), np.array(idf), k)]
+        terms, idf, ends = _flat(queries["terms"]), _flat(queries["idf"]), np.cumsum(_lengths(queries["terms"]))
+        for row, name, words, weights in zip(queries["row"].to_pylist(), queries["doc_id"].to_pylist(),
+                                             np.split(terms, ends[:-1]), np.split(idf, ends[:-1])):
+            hits += [(name, row, shard.ids[d], s) for s, d in shard.top(words, weights, k)]
         columns = list(zip(*hits)) or [[]] * 4
         kinds = (pa.int64(), pa.int64(), pa.int64(), pa.float64())
         return pa.table([pa.array(c, t) for c, t in zip(columns, kinds)],
@@ -130,9 +141,11 @@ def top_documents(docs: DataFrame, is_query, k: int = 10) -> DataFrame:
                     F.arrow_udf(_terms, "terms array<long>, counts array<int>, size long")("text").alias("t"))
         .select("row", "doc_id", "asks", "t.*"), f"{out}/index")
     held = index.where("size > 0").agg(F.count(F.lit(1)).alias("n"), F.avg("size").alias("mean"),
-                                       F.count_if("asks").alias("asked")).first()
+                                       F.sum(F.size("terms")).alias("terms"),
+                                       F.sum(F.when(F.col("asks"), F.size("terms"))).alias("asked")).first()
     n, mean = held["n"], held["mean"] or 0.0
-    shards, blocks = max(1, -(-n // SHARD_DOCS)), max(1, -(-held["asked"] // QUERY_BLOCK))
+    shards = max(1, -(-(held["terms"] or 0) // SHARD_TERMS))
+    blocks = max(1, -(-(held["asked"] or 0) // QUERY_TERMS))
     frequency = (index.select("terms").mapInArrow(_document_counts, "term long, n long")
                  .groupBy("term").agg(F.sum("n").alias("n")))
     idf = F.log(1 + (n - F.col("n") + 0.5) / (F.col("n") + 0.5))
