@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from tests.conftest import data_root
+from threadlake.operators import lookalikes
 from threadlake.operators.lookalikes import lookalike_authors
 from threadlake.operators.topics import post_topics
 from threadlake.plans import audiences as jobs
@@ -65,6 +66,15 @@ def test_alike_names(spark):
     assert sorted(map(tuple, got.collect()), key=str) == sorted(pairs_plainly(seen), key=str)
 
 
+def test_many_names_are_spread_over_more_tasks(spark, monkeypatch):
+    names = [f"name{k}" for k in range(100)]
+    authors = spark.createDataFrame([(name, 1) for name in names], "author string, first_seen long")
+    monkeypatch.setattr(lookalikes, "TASK_LETTERS", 30)
+    got = lookalikes.lookalike_authors(authors)
+    assert got.rdd.getNumPartitions() > 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sorted(map(tuple, got.collect())) == sorted(pairs_plainly(dict.fromkeys(names, 1)))
+
+
 def test_alike_authors_of_an_archive(spark):
     rows = activity("odd").groupby("author")["created_utc"].min()
     seen = {name: None if pd.isna(time) else int(time) for name, time in rows.items()}

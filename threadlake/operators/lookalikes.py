@@ -7,11 +7,16 @@ names meet in equi-joins on their deletions, and no two others are ever compared
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadlake.functions.common import is_active_author
 
+# Letters of the names that one task of a join compares; bounds what it sorts.
+TASK_LETTERS = 100_000
+
 
 def first_seen(*activity: DataFrame) -> DataFrame:
     """author and first_seen (the least created_utc) of active authors in any of the tables."""
@@ -22,15 +27,25 @@ def first_seen(*activity: DataFrame) -> DataFrame:
     return rows.groupBy("author").agg(F.min("first_seen").alias("first_seen"))
 
 
+def _spread(names: DataFrame) -> Callable[..., DataFrame]:
+    """A function that spreads rows by columns over as many tasks as the letters of ``names`` need."""
+    letters = names.agg(F.sum(F.length("name"))).first()[0] or 0
+    # Alike names compress so well that tasks sized by stored bytes would get far too many.
+    parts = -(-letters // TASK_LETTERS)
+    return lambda rows, *columns: rows.repartition(parts, *columns) if parts > 1 else rows
+
+
 def one_edit_apart(names: DataFrame) -> DataFrame:
     """a and b: every two of the distinct ``name`` values that one inserted, deleted or replaced character parts."""
+    spread = _spread(names)
     place = F.explode(F.sequence(F.lit(1), F.length("name"))).alias("place")
     cut = names.where("name != ''").select("name", place).select(
         "name", "place", F.concat(F.expr("left(name, place - 1)"), F.expr("substring(name, place + 1)")).alias("rest"))
-    other = cut.withColumnRenamed("name", "other")
-    replaced = cut.join(other, ["place", "rest"]).where("name < other").select(
+    placed = spread(cut, "place", "rest")
+    replaced = placed.join(placed.withColumnRenamed("name", "other"), ["place", "rest"]).where("name < other").select(
         F.col("name").alias("a"), F.col("other").alias("b"))
-    longer = cut.select("name", "rest").distinct().join(names.withColumnRenamed("name", "rest"), "rest").select(
+    longer = spread(cut.select("name", "rest"), "rest").distinct().join(
+        spread(names.withColumnRenamed("name", "rest"), "rest"), "rest").select(
         F.col("rest").alias("a"), F.col("name").alias("b"))
     return replaced.unionByName(longer)
 
@@ -46,7 +61,9 @@ def lookalike_authors(authors: DataFrame) -> DataFrame:
     def side(name, column):
         return spelled.select(F.col("name").alias(name), F.struct(
             F.col("first_seen").isNull().alias("unknown"), "first_seen", "author").alias(column))
-    near = side("a", "one").join(pairs, "a").join(side("b", "two"), "b").select("one", "two", "edits")
+    spread = _spread(spelled)
+    near = spread(spread(side("a", "one"), "a").join(spread(pairs, "a"), "a"), "b").join(
+        spread(side("b", "two"), "b"), "b").select("one", "two", "edits")
     same = side("a", "one").join(side("a", "two"), "a").where(F.col("one.author") < F.col("two.author")).select(
         "one", "two", F.lit(0).cast("long").alias("edits"))
     first, second = F.least("one", "two"), F.greatest("one", "two")
