@@ -88,3 +88,23 @@ def test_rank_matches_power_iteration(spark, scale):
     assert set(got) == set(nodes)
     assert max(abs(got[k] - r[index[k]]) for k in nodes) < 1e-9
     assert abs(sum(got.values()) - 1.0) < 1e-9
+
+
+def test_rank_leaves_edges_where_they_lie(spark):
+    # Made-up authors: "a" hears from nobody, "d" replies to nobody.
+    edges = spark.createDataFrame([("a", "b", 1), ("b", "c", 2), ("c", "b", 1), ("c", "d", 3)],
+                                  "src string, dst string, weight long")
+    before = [spark.conf.get(key) for key in ("spark.sql.adaptive.enabled", "spark.sql.shuffle.partitions")]
+    with graph._lasting_partitions(spark, 3):
+        kept = graph._freeze(edges, "src", 3)
+        ranks = graph._freeze(edges.select("src").distinct(), "src", 3)
+        plan = ranks.join(kept.hint("merge"), "src")._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
+    got = {r["author"]: r["rank"] for r in graph.author_rank(edges).collect()}
+    r = dict.fromkeys("abcd", 0.25)
+    for _ in range(300):
+        base = 0.0375 + 0.85 * r["d"] / 4
+        r = {"a": base, "b": base + 0.85 * (r["a"] + r["c"] / 4), "c": base + 0.85 * r["b"], "d": base + 0.85 * r["c"] * 3 / 4}
+    assert got == pytest.approx(r, abs=1e-9)
+    assert graph.author_rank(edges.limit(0)).count() == 0
+    assert before == [spark.conf.get(key) for key in ("spark.sql.adaptive.enabled", "spark.sql.shuffle.partitions")]

@@ -7,6 +7,8 @@ deep and a lost executor only recomputes those.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from threadlake.session import new_output_dir, shared_dir
 from threadlake.sources.sinks import materialize
 
 OPEN, DONE, BROKEN = 0, 1, 2
+# Edges of the reply graph in one task.
+EDGES_PER_TASK = 25_000
 
 
 def _partitions(df: DataFrame) -> int:
@@ -26,6 +30,24 @@ def _freeze(df: DataFrame, key: str, parts: int) -> DataFrame:
     return df.repartition(parts, key).checkpoint(eager=True)
 
 
+@contextmanager
+def _lasting_partitions(spark, parts: int):
+    """Shuffle into exactly ``parts`` partitions, which checkpoints then remember.
+
+    Under adaptive execution a checkpoint forgets how its rows are partitioned, and every
+    join with it shuffles both sides again.
+    """
+    wanted = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(parts)}
+    before = {key: spark.conf.get(key) for key in wanted}
+    try:
+        for key, value in wanted.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def _union_all(parts):
     out = parts[0]
     for part in parts[1:]:
@@ -195,60 +217,61 @@ def author_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
                 max_iter: int = 1000) -> DataFrame:
     """author, rank: PageRank of the weighted reply graph with dangling mass spread evenly.
 
-    Each iteration is one co-partitioned join of the ranks with the normalised
-    edges (both hash-partitioned on the author) and one aggregate per target.  The
-    ranks appear once in each iteration's plan, so plans grow linearly and are cut
-    by a checkpoint every few iterations.  The mass of authors without out-edges
-    and the L1 change are two scalars read back per iteration; nothing per-author
-    reaches the driver.
+    Authors who reply to nobody pass nothing on but that evenly spread mass, which is what
+    the others leave of 1.  So the iterations rank only authors who reply, and one last
+    pass over all edges ranks everybody.
+
+    Each iteration is one co-partitioned join of the ranks with the edges (both
+    hash-partitioned on the author, so neither moves) and one aggregate per target.  Plans
+    are cut by a checkpoint every few iterations.  The sum of the ranks and their L1 change
+    are two scalars read back per iteration; nothing per-author reaches the driver.
     """
     spark = edges.sparkSession
     shared_dir(spark)
-    parts = _partitions(edges)
-    out_w = edges.groupBy("src").agg(F.sum("weight").alias("_w"))
-    norm = _freeze(edges.join(out_w, "src")
-                   .select(F.col("src").alias("node"), "dst",
-                           (F.col("weight") / F.col("_w")).alias("p")), "node", parts)
-    nodes = (edges.select(F.col("src").alias("node"))
-             .unionByName(edges.select(F.col("dst").alias("node"))).distinct()
-             .join(out_w.select(F.col("src").alias("node"), F.lit(False).alias("dangling")),
-                   "node", "left")
-             .select("node", F.coalesce("dangling", F.lit(True)).alias("dangling")))
-    n = nodes.count()
+    replying = edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("_w"))
+    shares = (edges.join(replying.withColumnRenamed("node", "src"), "src")
+              .join(replying.select(F.col("node").alias("dst"), F.lit(True).alias("_replies")), "dst", "left")
+              .select(F.col("src").alias("node"), "dst", (F.col("weight") / F.col("_w")).alias("p"),
+                      F.coalesce("_replies", F.lit(False)).alias("dst_replies")))
+    # A share of nothing keeps those to whom nobody replies.
+    unanswered = (replying.join(edges.select(F.col("dst").alias("node")), "node", "left_anti")
+                  .select("node", F.col("node").alias("dst"), F.lit(0.0).alias("p"), F.lit(True).alias("dst_replies")))
+    with _lasting_partitions(spark, 1 + edges.count() // EDGES_PER_TASK):
+        return _stable_ranks(shares.unionByName(unanswered), damping, tol, max_iter)
+
+
+def _stable_ranks(shares, damping, tol, max_iter):
+    parts = _partitions(shares)
+    shares = shares.repartition(parts, "node").sortWithinPartitions("node").checkpoint(eager=True)
+    onward = shares.where("dst_replies").drop("dst_replies")
+    n = shares.select("dst").distinct().count()
+
+    def passed_on(ranks, along, mass):
+        base = (1.0 - damping * mass) / n
+        # Both sides lie in place for a merge; a broadcast would send all ranks each time.
+        return (ranks.join(along.hint("merge"), "node")
+                .select(F.col("dst").alias("node"), (F.col("rank") * F.col("p")).alias("share"))
+                .groupBy("node").agg((F.lit(base) + F.lit(damping) * F.sum("share")).alias("rank")))
+
+    state = shares.select("node").distinct().withColumn("rank", F.lit(1.0 / max(n, 1))).checkpoint(eager=True)
     if n == 0:
-        return nodes.select(F.col("node").alias("author"), F.lit(0.0).alias("rank"))
-    state = _freeze(nodes.withColumn("rank", F.lit(1.0 / n)), "node", parts)
-    dangling_mass = state.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
-    cached = None
+        return state.withColumnRenamed("node", "author")
+    mass, cached = state.count() / n, None
     for step in range(max_iter):
-        base = (1.0 - damping) / n + damping * dangling_mass / n
-        # One row per out-edge (or one row for an author without any): it carries
-        # the contribution to the target and, keyed by the author, the old values.
-        spread = state.join(norm, "node", "left").select(F.explode(F.array(
-            F.struct(F.col("dst").alias("node"), (F.col("rank") * F.col("p")).alias("c"),
-                     F.lit(None).cast("double").alias("old"),
-                     F.lit(None).cast("boolean").alias("dangling")),
-            F.struct(F.col("node"), F.lit(0.0).alias("c"), F.col("rank").alias("old"),
-                     F.col("dangling")))).alias("e")).select("e.*")
-        new = (spread.where(F.col("node").isNotNull()).groupBy("node")
-               .agg(F.max("dangling").alias("dangling"), F.max("old").alias("_old"),
-                    (F.lit(base) + F.lit(damping) * F.sum("c")).alias("rank"))
-               .where(F.col("_old").isNotNull()))
+        new = passed_on(state, onward, mass)
         new = new.checkpoint(eager=True) if step % 3 == 2 else new.cache()
-        stats = new.agg(F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("d"),
-                        F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("delta")).first()
+        old = state.withColumnRenamed("rank", "_old").hint("merge")
+        mass, delta = new.join(old, "node").agg(F.sum("rank"), F.sum(F.abs(F.col("rank") - F.col("_old")))).first()
         if cached is not None:
             cached.unpersist()
-        cached = new
-        state = new.drop("_old")
-        dangling_mass = stats["d"] or 0.0
-        if stats["delta"] < tol:
+        cached = state = new
+        # What the other authors' ranks change by is at most as much again.
+        if 2 * delta < tol:
             break
     else:
-        raise RuntimeError(f"author ranks still change by {stats['delta']} after {max_iter} iterations")
-    result = state.select(F.col("node").alias("author"), "rank").checkpoint(eager=True)
-    if cached is not None:
-        cached.unpersist()
+        raise RuntimeError(f"author ranks still change by {delta} after {max_iter} iterations")
+    result = passed_on(state, shares, mass).withColumnRenamed("node", "author").checkpoint(eager=True)
+    cached.unpersist()
     return result
 
 
