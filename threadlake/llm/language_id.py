@@ -32,6 +32,8 @@ FIT_TASKS = 8
 RIDGE = 1e-3
 UNDETERMINED = "und"
 _BATCH = 64
+# Texts scored at once; each takes four bytes for every n-gram place.
+_SCORED = 8
 
 
 def mark_grams(text: str, row: np.ndarray) -> None:
@@ -146,6 +148,30 @@ def fit_languages(labelled: DataFrame, seed: int = 11) -> LanguageModel | None:
                          solved[-1].astype(np.float32))
 
 
+def _predictions(texts: pa.Array, model: LanguageModel | None) -> pa.StructArray:
+    lang, score = [UNDETERMINED] * len(texts), np.zeros(len(texts))
+    present, rows = np.zeros((_SCORED, GRAMS), np.float32), []
+
+    def score_rows():
+        found = model.scores(present)
+        for k, best, value in zip(rows, found.argmax(axis=1), found.max(axis=1)):
+            lang[k], score[k] = model.languages[best], min(1.0, max(0.0, (1 + value) / 2))
+        present.fill(0)
+        rows.clear()
+
+    # One text at a time: all of them as Python strings take several times their bytes.
+    for k, text in enumerate(texts if model is not None else ()):
+        text = text.as_py()
+        if text and any(map(str.isalpha, text)):
+            mark_grams(text, present[len(rows)])
+            rows.append(k)
+            if len(rows) == _SCORED:
+                score_rows()
+    if rows:
+        score_rows()
+    return pa.StructArray.from_arrays([pa.array(lang, pa.string()), pa.array(score)], ["lang", "score"])
+
+
 def predict_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score`` (0 to 1), from the whole ``text`` alone.
 
@@ -153,20 +179,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame
     """
     @F.arrow_udf("lang string, score double")
     def predict(texts: pa.Array) -> pa.Array:
-        texts = texts.to_pylist()
-        lang, score = [UNDETERMINED] * len(texts), np.zeros(len(texts))
-        known = [] if model is None else [
-            k for k, text in enumerate(texts) if text and any(map(str.isalpha, text))]
-        for at in range(0, len(known), _BATCH):
-            rows = known[at:at + _BATCH]
-            present = np.zeros((len(rows), GRAMS), np.float32)
-            for row, k in zip(present, rows):
-                mark_grams(texts[k], row)
-            found = model.scores(present)
-            for k, best, value in zip(rows, found.argmax(axis=1), found.max(axis=1)):
-                lang[k], score[k] = model.languages[best], min(1.0, max(0.0, (1 + value) / 2))
-        return pa.StructArray.from_arrays([pa.array(lang, pa.string()), pa.array(score)],
-                                          ["lang", "score"])
+        return _predictions(texts, model)
 
     return (docs.withColumn("_found", predict("text"))
             .withColumns({"lang_pred": F.col("_found.lang"), "score": F.col("_found.score")})
