@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from threadlake.llm import jaccard_join, language_id, mixing, packing, secrets
 from threadlake.llm.queries import word_vocabulary
-from threadlake.session import new_output_dir
+from threadlake.session import configure, new_output_dir
 from threadlake.sources.sinks import materialize
 from threadlake.sources.tables import read_table
 
@@ -40,6 +40,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 
     Without any labelled text there is nothing to predict from, and a null ``lang`` stays.
     """
+    configure(spark)
     model = language_id.fit_languages(docs)
     if model is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
@@ -50,11 +51,13 @@ def identify_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group of near-duplicate texts."""
+    configure(spark)
     return put_back(jaccard_join.near_texts(set_aside(docs, "text")).where("is_first"), docs, "text")
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """All documents, with ``<secret>`` in place of credentials and ``n_chars`` to match."""
+    configure(spark)
     used = ("doc_id", "source", "text", "n_chars")
     hidden = secrets.mask_secrets(secrets.scan_secrets(set_aside(docs, *used)))
     return put_back(hidden.withColumn("n_chars", F.length("text").cast("long")), docs, *used)
@@ -62,6 +65,7 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Each document as often as the mix takes it."""
+    configure(spark)
     used = ("doc_id", "source", "text")
     mixed = mixing.mix_sources(set_aside(docs, *used).withColumn("size", mixing.word_count("text")))
     return put_back(mixed.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))),
@@ -70,6 +74,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Write training sequences of at most 2048 token ids; the place of every document's pieces there."""
+    configure(spark)
     path = packing.write_sequences(docs, word_vocabulary(), new_output_dir(spark, "sequences"))
     return packing.read_pieces(spark, path)
 
